@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import churn, customers, geo, kpis, orders, products, reviews
+from bazaar.operators import churn, customers, geo, kpis, orders, products, quality, reports, reviews
 from bazaar.tables import Tables
 
 REFERENCE_DATE = "2023-10-01"
@@ -182,3 +182,58 @@ def order_point_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def geolocation_quality(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geolocation_quality(load(spark, folder))
+
+
+# --- quality and operational reports -----------------------------------------------
+
+
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.control_totals(load(spark, folder))
+
+
+def curated_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.curated_control_totals(load(spark, folder))
+
+
+def validate_query_results(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_query_results(load(spark, folder))
+
+
+def validate_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_curated_tables(load(spark, folder))
+
+
+def validate_churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_churn_features(load(spark, folder), REFERENCE_DATE)
+
+
+def freight_ratio_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.freight_ratio_profile(load(spark, folder))
+
+
+def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orphan_rows_report(load(spark, folder))
+
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_payment_reconciliation(load(spark, folder))
+
+
+def late_delivery_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_delivery_rate_by_state(load(spark, folder))
+
+
+def review_score_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.review_score_by_category(load(spark, folder))
+
+
+def approx_customers_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_customers_per_state(load(spark, folder))
+
+
+def approx_freight_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_freight_ratio_quantiles(load(spark, folder))
+
+
+def approx_delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_delivery_days_by_state(load(spark, folder))

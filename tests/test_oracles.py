@@ -3,7 +3,7 @@
 import pytest
 
 import helpers
-from bazaar.operators import churn, customers, geo, kpis, orders, products, reviews
+from bazaar.operators import churn, customers, geo, kpis, orders, products, quality, reports, reviews
 from bazaar.tables import Tables
 
 AS_OF = churn.AS_OF_TEST
@@ -55,3 +55,23 @@ CASES = _cases()
 def test_matches_sql(spark, folder_name, name, build, sql):
     folder = helpers.data_dir(folder_name)
     helpers.assert_same(build(Tables.load(spark, folder)), folder, sql)
+
+
+
+
+REPORT_CASES = [
+    ("control_totals", quality.control_totals, quality.CONTROL_TOTALS_SQL),
+    ("curated_control_totals", quality.curated_control_totals, quality.CURATED_CONTROL_TOTALS_SQL),
+    ("freight_ratio_profile", reports.freight_ratio_profile, reports.FREIGHT_RATIO_PROFILE_SQL),
+    ("orphan_rows_report", reports.orphan_rows_report, reports.ORPHAN_ROWS_REPORT_SQL),
+    ("order_payment_reconciliation", reports.order_payment_reconciliation, reports.ORDER_PAYMENT_RECONCILIATION_SQL),
+    ("late_delivery_rate_by_state", reports.late_delivery_rate_by_state, reports.LATE_DELIVERY_RATE_BY_STATE_SQL),
+    ("review_score_by_category", reports.review_score_by_category, reports.REVIEW_SCORE_BY_CATEGORY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,build,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_reports_match_sql(spark, folder_name, name, build, sql):
+    folder = helpers.data_dir(folder_name)
+    helpers.assert_same(build(Tables.load(spark, folder)), folder, sql, rel=1e-7)
