@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import churn, customers, geo, kpis, orders, products, quality, reports, reviews
+from bazaar.models import prepare, train
+from bazaar.session import run_folder
 from bazaar.tables import Tables
 
 REFERENCE_DATE = "2023-10-01"
@@ -237,3 +239,48 @@ def approx_freight_ratio_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_delivery_days_by_state(load(spark, folder))
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return train.churn_train_test_split(load(spark, folder), REFERENCE_DATE)
+
+
+def delivery_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.delivery_training_set(orders.orders_curated(load(spark, folder)))
+
+
+def one_hot_state_features(spark: SparkSession, folder: str) -> DataFrame:
+    return train.one_hot_state_features(load(spark, folder), REFERENCE_DATE)
+
+
+def validate_churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    return train.validate_churn_training_set(load(spark, folder), REFERENCE_DATE)
+
+
+def train_churn_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains, saves and reports the churn logistic regression in a new model folder."""
+    root = run_folder(spark, "models")
+    return train.train_churn_logistic_regression(load(spark, folder), root, REFERENCE_DATE)
+
+
+def train_churn_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains, saves and reports the 200-tree churn forest in a new model folder."""
+    root = run_folder(spark, "models")
+    return train.train_churn_random_forest(load(spark, folder), root, REFERENCE_DATE)
+
+
+def train_delivery_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains and reports the 300-tree delivery model in a new model folder."""
+    root = run_folder(spark, "models")
+    return train.train_delivery_boosted_trees(load(spark, folder), root)
+
+
+def score_churn_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the churn logistic regression into a new model folder, then scores with the newest saved model."""
+    t = load(spark, folder)
+    root = run_folder(spark, "models")
+    train.train_churn_logistic_regression(t, root, REFERENCE_DATE)
+    return train.score_churn_customers(t, root, REFERENCE_DATE)
