@@ -417,3 +417,9 @@ LEFT JOIN products p ON i.product_id = p.product_id
 LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
 GROUP BY 1, 2
 """
+
+
+# Item revenue whose order and customer both exist: the sum of revenue_by_state.
+REVENUE_BY_STATE_TOTAL_SQL = f"""
+SELECT coalesce(sum(total_revenue), 0) AS total_revenue FROM ({REVENUE_BY_STATE_SQL})
+"""

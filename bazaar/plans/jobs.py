@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import churn, customers, geo, kpis, orders, products, quality, reports, reviews
 from bazaar.models import prepare, train
+from bazaar.plans import catalog
+from bazaar.sources import ingest, publish
+from bazaar.streaming import results
 from bazaar.session import run_folder
 from bazaar.tables import Tables
 
-REFERENCE_DATE = "2023-10-01"
+REFERENCE_DATE = catalog.REFERENCE_DATE
 GRID_CELL_DEG = 0.5
 CLUSTER_ZOOMS = (4, 8)
 TOP_K = 5
@@ -284,3 +287,60 @@ def score_churn_customers(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "models")
     train.train_churn_logistic_regression(t, root, REFERENCE_DATE)
     return train.score_churn_customers(t, root, REFERENCE_DATE)
+
+
+# --- loading and publishing ------------------------------------------------------
+
+
+def ingest_base_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the nine tables into a new warehouse folder; one report row per table."""
+    return ingest.ingest_base_tables(spark, folder, run_folder(spark, "warehouse"))
+
+
+def load_geolocation_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the customer-zip geolocation points to a new warehouse folder and returns them."""
+    t = load(spark, folder)
+    return ingest.load_geolocation_filtered(spark, t.geolocation, t.customers, run_folder(spark, "warehouse"))
+
+
+def export_all_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes every named result under a new export folder; returns the manifest."""
+    return publish.export_all(load(spark, folder), run_folder(spark, "exports"), catalog.PUBLISHED)
+
+
+def export_new_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the named results missing under a new export folder (all of them); returns the manifest."""
+    return publish.export_new(load(spark, folder), run_folder(spark, "exports"), catalog.PUBLISHED)
+
+
+def revenue_kpi_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes revenue_by_state, reads it back with its schema and sums it."""
+    root = run_folder(spark, "exports")
+    publish.export_all(load(spark, folder), root, catalog.PUBLISHED, ["revenue_by_state"])
+    return publish.revenue_kpi_from_export(spark, root)
+
+
+# --- streaming -----------------------------------------------------------------------
+# The table folder is the landing folder: its table files are read as
+# streams, and results and progress go to a new folder under the shared
+# checkpoint folder.
+
+
+def stream_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return results.stream_orders_per_month(spark, folder, run_folder(spark, "streams"))
+
+
+def stream_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return results.stream_revenue_by_state(spark, folder, folder, run_folder(spark, "streams"))
+
+
+def stream_payments_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return results.stream_payments_distribution(spark, folder, run_folder(spark, "streams"))
+
+
+def stream_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return results.stream_reviews_upsert(spark, folder, run_folder(spark, "streams"))
+
+
+def stream_orders_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return results.stream_orders_curated_upsert(spark, folder, run_folder(spark, "streams"))
