@@ -29,20 +29,25 @@ def freight_ratio_values(t: Tables) -> DataFrame:
     return orders_curated(t).select("freight_ratio").where(F.col("freight_ratio").isNotNull())
 
 
-def freight_ratio_profile(t: Tables) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the freight ratio."""
-    values = freight_ratio_values(t)
+def profile_column(df: DataFrame, column: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum, exact interpolated quartiles and maximum of non-NULL values."""
+    values = df.select(column).where(F.col(column).isNotNull())
     stats = values.agg(
-        F.count("freight_ratio").alias("count"),
-        F.avg("freight_ratio").alias("mean"),
-        F.stddev_samp("freight_ratio").alias("std"),
-        F.min("freight_ratio").alias("min"),
-        F.max("freight_ratio").alias("max"),
+        F.count(column).alias("count"),
+        F.avg(column).alias("mean"),
+        F.stddev_samp(column).alias("std"),
+        F.min(column).alias("min"),
+        F.max(column).alias("max"),
     )
-    quartiles = exact_quantiles(values, "freight_ratio", [0.25, 0.5, 0.75], names=["q25", "q50", "q75"])
+    quartiles = exact_quantiles(values, column, [0.25, 0.5, 0.75], names=["q25", "q50", "q75"])
     return stats.crossJoin(quartiles).select("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def freight_ratio_profile(t: Tables) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the freight ratio."""
+    return profile_column(freight_ratio_values(t), "freight_ratio")
+
+
 def orphan_rows_report(t: Tables) -> DataFrame:
     """Rows whose references lead nowhere and entities lacking children, one row per rule."""
     orders = t.orders.select("order_id")
