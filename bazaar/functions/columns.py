@@ -2,9 +2,9 @@
 
 All of them are built-in Spark expressions, so they stay inside
 whole-stage code generation.  Durations are computed as exact integer
-microsecond differences of wall-clock (``timestamp_ntz``) values and only
-then divided, so the result does not depend on the session time zone and
-sums of durations stay exact.
+microsecond differences of wall-clock (``timestamp_ntz``) values, from
+zone-free date and time fields, and only then divided, so the result does
+not depend on the session time zone and sums of durations stay exact.
 """
 
 from __future__ import annotations
@@ -21,9 +21,26 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, read as written.
+
+    Built from the date and the time-of-day fields, which involve no time
+    zone, so the value is the same whatever the session time zone is (a
+    cast to a zoned timestamp would shift across daylight-saving changes).
+    """
+    t = col(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        F.unix_date(t.cast("date")).cast("bigint") * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + F.minute(t).cast("bigint") * F.lit(60 * MICROS_PER_SECOND)
+        + (seconds * F.lit(MICROS_PER_SECOND)).cast("bigint")
+    )
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in microseconds (signed); NULL if either end is NULL."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """``end - start`` in wall-clock microseconds (signed); NULL if either end is NULL."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:

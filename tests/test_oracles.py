@@ -75,3 +75,17 @@ REPORT_CASES = [
 def test_reports_match_sql(spark, folder_name, name, build, sql):
     folder = helpers.data_dir(folder_name)
     helpers.assert_same(build(Tables.load(spark, folder)), folder, sql, rel=1e-7)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_durations_ignore_session_time_zone(spark, zone):
+    folder = helpers.data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        t = Tables.load(spark, folder)
+        helpers.assert_same(orders.orders_curated(t), folder, orders.ORDERS_CURATED_SQL)
+        helpers.assert_same(customers.customers_curated(t), folder, customers.CUSTOMERS_CURATED_SQL)
+        helpers.assert_same(kpis.orders_per_month(t), folder, kpis.ORDERS_PER_MONTH_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
