@@ -23,7 +23,7 @@ from bazaar.tables import Tables
 
 def filter_geolocation(geolocation: DataFrame, customers: DataFrame) -> DataFrame:
     """Points whose zip prefix equals some customer's zip; NULL zips match nothing."""
-    zips = customers.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix"))
+    zips = customers.select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")).distinct()
     return geolocation.join(zips, "geolocation_zip_code_prefix", "left_semi")
 
 

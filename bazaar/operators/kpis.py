@@ -4,9 +4,9 @@ Every function takes a :class:`bazaar.tables.Tables` bundle and returns a
 lazy DataFrame.  Order lines are always the de-duplicated ``t.items``
 (one per ``(order_id, order_item_id)``).
 
-Plan shape: item lines are aggregated to the order grain on the
-``order_id`` partitioning the de-duplication already produced, then joined
-to orders and customers, and grouped last.  Grouped outputs are small
+Plan shape: item lines are aggregated to the order grain (map-side
+partial aggregation first), then joined to orders and customers, and
+grouped last.  Semi and anti joins use distinct keys on their build side.  Grouped outputs are small
 (states, months, categories), so final aggregations are partial map-side
 aggregations followed by a tiny shuffle.  The only explicit broadcast is
 the fixed-size category translation table.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import display_category, mean_of_sum, month_start
-from bazaar.tables import Tables
+from bazaar.tables import Tables, keys_of
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -97,12 +97,12 @@ FROM customers GROUP BY customer_state ORDER BY num_customers DESC
 
 
 def _orders_with_items(t: Tables) -> DataFrame:
-    return t.orders.join(t.items.select("order_id"), "order_id", "left_semi")
+    return t.orders.join(keys_of(t.items, "order_id"), "order_id", "left_semi")
 
 
 def customers_who_order_per_state(t: Tables) -> DataFrame:
     """Per state, distinct existing customers with at least one order that has items."""
-    buyers = _orders_with_items(t).select("customer_id")
+    buyers = keys_of(_orders_with_items(t), "customer_id")
     return (
         t.customers.join(buyers, "customer_id", "left_semi")
         .groupBy(F.col("customer_state").alias("state"))
@@ -139,9 +139,9 @@ def customers_no_orders(t: Tables) -> DataFrame:
     with one full and one empty order is in both.
     """
     ids = t.customers.select("customer_id")
-    no_order = ids.join(t.orders.select("customer_id"), "customer_id", "left_anti")
-    empty_orders = t.orders.join(t.items.select("order_id"), "order_id", "left_anti")
-    with_empty = ids.join(empty_orders.select("customer_id"), "customer_id", "left_semi")
+    no_order = ids.join(keys_of(t.orders, "customer_id"), "customer_id", "left_anti")
+    empty_orders = t.orders.join(keys_of(t.items, "order_id"), "order_id", "left_anti")
+    with_empty = ids.join(keys_of(empty_orders, "customer_id"), "customer_id", "left_semi")
     return no_order.unionByName(with_empty).distinct()
 
 
@@ -162,13 +162,15 @@ def customers_order_frequency(t: Tables) -> DataFrame:
 
     The grouping key is the orders-side id of a customers-to-orders left
     join, which is what collapses the order-less customers into one row.
+    Orders are counted per customer before the join, so a customer with a
+    very large share of all orders is reduced map-side.
     """
     c = t.customers.select(F.col("customer_id").alias("account_id"))
-    o = t.orders.select("customer_id", "order_id")
+    per_customer = t.orders.groupBy("customer_id").agg(F.count("order_id").alias("n"))
     return (
-        c.join(o, c.account_id == o.customer_id, "left")
-        .groupBy(o.customer_id)
-        .agg(F.count("order_id").alias("order_count"))
+        c.join(per_customer, c.account_id == per_customer.customer_id, "left")
+        .groupBy(per_customer.customer_id)
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("order_count"))
         .orderBy("order_count")
     )
 
@@ -238,7 +240,7 @@ def products_orders_per(t: Tables) -> DataFrame:
     """
     lines = t.items.groupBy("product_id").agg(F.count(F.lit(1)).alias("num_orders"))
     return (
-        lines.join(t.products.select("product_id"), "product_id", "left_semi")
+        lines.join(keys_of(t.products, "product_id"), "product_id", "left_semi")
         .orderBy(F.desc("num_orders"))
     )
 

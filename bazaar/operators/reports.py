@@ -53,7 +53,7 @@ def orphan_rows_report(t: Tables) -> DataFrame:
     orders = t.orders.select("order_id")
 
     def missing(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-        r = ref.select(F.col(ref_key).alias(key))
+        r = ref.select(F.col(ref_key).alias(key)).distinct()
         return df.select(key).join(r, key, "left_anti")
 
     rules = {

@@ -4,10 +4,7 @@
 declared schemas.  Two derived views are shared by most jobs:
 
 * ``items``: order lines counted once per ``(order_id, order_item_id)``.
-  Repeated lines are exact copies, so any copy may be kept.  The rows are
-  hash-partitioned on ``order_id`` while they are de-duplicated, so the
-  joins and aggregations on ``order_id`` that follow reuse that shuffle
-  instead of adding one.
+  Repeated lines are exact copies, so any copy may be kept.
 * ``reviews``: one review per ``review_id``, chosen by a fixed order
   (see :func:`bazaar.operators.reviews.dedupe_reviews`).
 """
@@ -38,8 +35,22 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def dedupe_items(items: DataFrame) -> DataFrame:
-    """One row per ``(order_id, order_item_id)``; repeated lines are copies."""
-    return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    """One row per ``(order_id, order_item_id)``; repeated lines are copies.
+
+    The de-duplication is an aggregation with a map-side partial step, so
+    copies collapse before they are shuffled and a line repeated very many
+    times (or an order with very many lines) does not land on one task.
+    """
+    return items.dropDuplicates(["order_id", "order_item_id"])
+
+
+def keys_of(df: DataFrame, *cols: str) -> DataFrame:
+    """Distinct values of ``cols``: the build side of a semi or anti join.
+
+    Reducing to distinct keys first (map-side) keeps a key that repeats a
+    great many times from sending all its rows to one join task.
+    """
+    return df.select(*cols).distinct()
 
 
 @dataclass
