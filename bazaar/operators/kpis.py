@@ -40,9 +40,10 @@ def _order_item_totals(t: Tables) -> DataFrame:
 def categorized_products(t: Tables) -> DataFrame:
     """Products with ``english`` (translation or NULL) and ``category`` (English, original or 'Unknown').
 
-    The translation table has a fixed, small number of rows, so it is broadcast.
+    The translation table has a fixed, small number of rows (one per
+    category name), so it is broadcast.
     """
-    tr = F.broadcast(t.translation.dropDuplicates(["product_category_name"]))
+    tr = F.broadcast(t.translation)
     return (
         t.products.select("product_id", "product_category_name")
         .join(tr, "product_category_name", "left")

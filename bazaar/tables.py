@@ -37,11 +37,14 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 def dedupe_items(items: DataFrame) -> DataFrame:
     """One row per ``(order_id, order_item_id)``; repeated lines are copies.
 
-    The de-duplication is an aggregation with a map-side partial step, so
-    copies collapse before they are shuffled and a line repeated very many
-    times (or an order with very many lines) does not land on one task.
+    Because lines sharing the key are exact copies, a whole-row ``distinct``
+    gives one row per key.  It runs as a hash aggregation with a map-side
+    partial step, so copies collapse before they are shuffled and a line
+    repeated very many times does not land on one task.  (Keeping one row
+    per key with ``dropDuplicates`` would carry the other columns in
+    ``first`` buffers, which forces a sort-based aggregation.)
     """
-    return items.dropDuplicates(["order_id", "order_item_id"])
+    return items.distinct()
 
 
 def keys_of(df: DataFrame, *cols: str) -> DataFrame:
