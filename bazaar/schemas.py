@@ -1,6 +1,6 @@
 """Declared schemas of the nine marketplace tables.
 
-The schemas are the contract of every load: tables are always read with
+The schemas govern every load: tables are always read with
 them, never with an inferred schema, so a file whose column does not fit
 its declared type fails the read instead of silently changing type.
 Money is ``decimal(18,2)`` (cents kept) and every timestamp is a
