@@ -31,8 +31,28 @@ def _plan(df) -> str:
 def test_plan_stays_in_the_jvm(spark, name):
     plan = _plan(QUERIES[name](Tables.load(spark, helpers.data_dir("sf0.001"))))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    windows = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Window [")]
-    assert all("], [], [" not in line for line in windows), "a window without partition keys runs on one task"
+    windows = [line.lstrip(" +-:") for line in plan.splitlines() if line.lstrip(" +-:").startswith("Window [")]
+    assert all(_window_lists(w) == 3 for w in windows), "a window without partition keys runs on one task"
+
+
+def _window_lists(node: str) -> int:
+    """Top-level bracketed lists of a Window node: expressions, partition keys, ordering."""
+    depth, lists = 0, 0
+    for ch in node:
+        if ch == "[":
+            depth += 1
+            if depth == 1:
+                lists += 1
+        elif ch == "]":
+            depth -= 1
+    return lists
+
+
+def test_window_check_sees_unpartitioned_windows(spark):
+    plan = _plan(churn.top_k_categories(Tables.load(spark, helpers.data_dir("sf0.001"))))
+    windows = [line.lstrip(" +-:") for line in plan.splitlines() if line.lstrip(" +-:").startswith("Window [")]
+    # The top-k ranking numbers at most k rows after the limit, without partition keys.
+    assert windows and all(_window_lists(w) == 2 for w in windows)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
