@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import MICROS_PER_DAY, mean_of_sum, micros_between
+from bazaar.functions.columns import MICROS_PER_DAY, mean_of_sum, micros_between, month_start
 from bazaar.functions.ranking import exact_quantiles
 from bazaar.operators.kpis import categorized_products
 from bazaar.operators.orders import orders_curated
@@ -282,3 +282,123 @@ def approx_delivery_days_by_state(t: Tables, accuracy: int = APPROX_ACCURACY) ->
     return days.groupBy("state").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "state", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+def seller_scorecard(t: Tables) -> DataFrame:
+    """Per seller: item revenue, orders, delivered and late orders, late share and mean review score.
+
+    Lines are reduced to one row per (seller, order) first; an order counts
+    as late when delivered after its estimate.  Each review of an order
+    counts once for every seller in that order.  Sellers without lines
+    report zeros and NULL means.
+    """
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    orders = t.orders.select(
+        "order_id",
+        F.col("order_delivered_customer_date").isNotNull().alias("delivered"),
+        F.coalesce(late, F.lit(False)).alias("late"),
+    )
+    reviews = t.reviews.groupBy("order_id").agg(
+        F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_cnt")
+    )
+    per_order = (
+        t.items.groupBy("seller_id", "order_id")
+        .agg(F.sum("price").alias("revenue"))
+        .join(orders, "order_id", "left")
+        .join(reviews, "order_id", "left")
+    )
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("item_revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.coalesce("delivered", F.lit(False))).alias("delivered_orders"),
+        F.count_if(F.coalesce("late", F.lit(False))).alias("late_orders"),
+        F.sum("score_sum").alias("_ss"),
+        F.sum("score_cnt").alias("_sc"),
+    )
+    return (
+        t.sellers.select("seller_id")
+        .join(per_seller, "seller_id", "left")
+        .select(
+            "seller_id",
+            F.coalesce("item_revenue", F.lit(0).cast("decimal(28,2)")).alias("item_revenue"),
+            F.coalesce("orders", F.lit(0)).alias("orders"),
+            F.coalesce("delivered_orders", F.lit(0)).alias("delivered_orders"),
+            F.coalesce("late_orders", F.lit(0)).alias("late_orders"),
+            F.try_divide(F.col("late_orders").cast("double"), F.col("delivered_orders").cast("double")).alias(
+                "late_share"
+            ),
+            mean_of_sum(F.col("_ss"), F.col("_sc")).alias("avg_review_score"),
+        )
+    )
+
+
+SELLER_SCORECARD_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items),
+r AS (
+  SELECT * FROM order_reviews
+  QUALIFY row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY review_creation_date ASC NULLS FIRST, order_id ASC NULLS FIRST,
+             review_answer_timestamp ASC NULLS FIRST, review_score ASC NULLS FIRST,
+             review_comment_title ASC NULLS FIRST, review_comment_message ASC NULLS FIRST) = 1),
+so AS (SELECT seller_id, order_id, sum(price) AS revenue FROM i GROUP BY 1, 2),
+agg AS (
+  SELECT so.seller_id, sum(so.revenue) AS item_revenue, count(*) AS orders,
+         count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL) AS delivered_orders,
+         count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_orders,
+         CAST(sum((SELECT sum(review_score) FROM r WHERE r.order_id = so.order_id)) AS DOUBLE)
+           / nullif(sum((SELECT count(review_score) FROM r WHERE r.order_id = so.order_id)), 0) AS avg_review_score
+  FROM so LEFT JOIN market_orders o ON so.order_id = o.order_id
+  GROUP BY so.seller_id)
+SELECT s.seller_id, coalesce(agg.item_revenue, 0) AS item_revenue, coalesce(agg.orders, 0) AS orders,
+       coalesce(agg.delivered_orders, 0) AS delivered_orders, coalesce(agg.late_orders, 0) AS late_orders,
+       CAST(agg.late_orders AS DOUBLE) / nullif(agg.delivered_orders, 0) AS late_share, agg.avg_review_score
+FROM sellers s LEFT JOIN agg ON s.seller_id = agg.seller_id
+"""
+
+
+def repeat_purchase_by_cohort(t: Tables, days: int = 90) -> DataFrame:
+    """Per first-purchase month: persons, persons ordering again within ``days`` days, and their share.
+
+    A person's orders are those of their existing customer accounts with a
+    purchase time; "again" means another order placed after the first one
+    and at most ``days`` whole days (by wall clock) later.
+    """
+    ts = F.col("order_purchase_timestamp")
+    po = (
+        t.orders.where(ts.isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp")
+        .join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .where(F.col("customer_unique_id").isNotNull())
+    )
+    first = po.groupBy("customer_unique_id").agg(F.min(ts).alias("first_ts"))
+    window = F.lit(days * MICROS_PER_DAY)
+    gap = micros_between("first_ts", "order_purchase_timestamp")
+    per_person = (
+        po.join(first, "customer_unique_id")
+        .groupBy("customer_unique_id", "first_ts")
+        .agg(F.count_if((gap > 0) & (gap <= window)).alias("_again"))
+    )
+    return per_person.groupBy(month_start("first_ts").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count_if(F.col("_again") > 0).alias("repeat_persons"),
+        (F.count_if(F.col("_again") > 0) / F.count(F.lit(1))).alias("repeat_rate"),
+    )
+
+
+REPEAT_PURCHASE_BY_COHORT_SQL = """
+WITH po AS (
+  SELECT o.order_id, o.order_purchase_timestamp AS ts, c.customer_unique_id AS person
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+f AS (SELECT person, min(ts) AS first_ts FROM po GROUP BY person),
+p AS (
+  SELECT f.person, f.first_ts,
+         count(*) FILTER (WHERE epoch_us(po.ts) - epoch_us(f.first_ts) > 0
+                            AND epoch_us(po.ts) - epoch_us(f.first_ts) <= 90 * 86400000000) AS again
+  FROM f JOIN po ON f.person = po.person GROUP BY f.person, f.first_ts)
+SELECT CAST(date_trunc('month', first_ts) AS TIMESTAMP) AS cohort_month, count(*) AS persons,
+       count(*) FILTER (WHERE again > 0) AS repeat_persons,
+       count(*) FILTER (WHERE again > 0) / count(*) AS repeat_rate
+FROM p GROUP BY 1
+"""

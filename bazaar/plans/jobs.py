@@ -344,3 +344,11 @@ def stream_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_orders_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return results.stream_orders_curated_upsert(spark, folder, run_folder(spark, "streams"))
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_scorecard(load(spark, folder))
+
+
+def repeat_purchase_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_purchase_by_cohort(load(spark, folder))

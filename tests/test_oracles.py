@@ -67,6 +67,8 @@ REPORT_CASES = [
     ("order_payment_reconciliation", reports.order_payment_reconciliation, reports.ORDER_PAYMENT_RECONCILIATION_SQL),
     ("late_delivery_rate_by_state", reports.late_delivery_rate_by_state, reports.LATE_DELIVERY_RATE_BY_STATE_SQL),
     ("review_score_by_category", reports.review_score_by_category, reports.REVIEW_SCORE_BY_CATEGORY_SQL),
+    ("seller_scorecard", reports.seller_scorecard, reports.SELLER_SCORECARD_SQL),
+    ("repeat_purchase_by_cohort", reports.repeat_purchase_by_cohort, reports.REPEAT_PURCHASE_BY_COHORT_SQL),
 ]
 
 
