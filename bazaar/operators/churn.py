@@ -86,7 +86,9 @@ def customer_rfm(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     Lines are first grouped per (customer, product), which makes the
     distinct product count a plain count at the customer level.
     """
-    ref = F.lit(dt.datetime.combine(as_of_date(as_of), dt.time())).cast("timestamp_ntz")
+    # Midnight of the reference date as a wall-clock value; a string cast
+    # involves no time zone (a Python datetime literal would).
+    ref = F.lit(f"{as_of_date(as_of).isoformat()} 00:00:00").cast("timestamp_ntz")
     lines = t.items.select("order_id", "product_id", "price").join(
         t.orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id"
     )

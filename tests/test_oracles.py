@@ -89,5 +89,7 @@ def test_durations_ignore_session_time_zone(spark, zone):
         helpers.assert_same(orders.orders_curated(t), folder, orders.ORDERS_CURATED_SQL)
         helpers.assert_same(customers.customers_curated(t), folder, customers.CUSTOMERS_CURATED_SQL)
         helpers.assert_same(kpis.orders_per_month(t), folder, kpis.ORDERS_PER_MONTH_SQL)
+        helpers.assert_same(churn.churn_features(t, AS_OF), folder, churn.CHURN_FEATURES_SQL)
+        helpers.assert_same(churn.churn_label(t, AS_OF), folder, churn.CHURN_LABEL_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
