@@ -402,3 +402,121 @@ SELECT CAST(date_trunc('month', first_ts) AS TIMESTAMP) AS cohort_month, count(*
        count(*) FILTER (WHERE again > 0) / count(*) AS repeat_rate
 FROM p GROUP BY 1
 """
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def all_zip_centroids(geolocation: DataFrame) -> DataFrame:
+    """Mean coordinates per zip prefix over all geolocation points (repeats add weight)."""
+    return geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng")
+    )
+
+
+def haversine_km(lat1, lng1, lat2, lng2) -> F.Column:
+    """Great-circle distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = F.radians(lat2) - F.radians(lat1), F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def freight_by_distance_band(t: Tables, band_km: float = 100.0) -> DataFrame:
+    """Item lines, freight and freight-to-price ratio per band of seller-to-customer distance.
+
+    The distance runs between the seller's and the customer's zip centroids
+    (all geolocation points of the zip); lines whose order, customer,
+    seller or either centroid is missing are left out.  ``band_start_km``
+    is the lower edge of a ``band_km``-wide band.
+    """
+    cents = all_zip_centroids(t.geolocation)
+    cust = t.customers.select("customer_id", "customer_zip_code_prefix").join(
+        cents.select(F.col("zip").alias("customer_zip_code_prefix"), F.col("lat").alias("c_lat"),
+                     F.col("lng").alias("c_lng")),
+        "customer_zip_code_prefix",
+    )
+    sell = t.sellers.select("seller_id", "seller_zip_code_prefix").join(
+        cents.select(F.col("zip").alias("seller_zip_code_prefix"), F.col("lat").alias("s_lat"),
+                     F.col("lng").alias("s_lng")),
+        "seller_zip_code_prefix",
+    )
+    lines = (
+        t.items.select("order_id", "seller_id", "price", "freight_value")
+        .join(t.orders.select("order_id", "customer_id"), "order_id")
+        .join(cust.select("customer_id", "c_lat", "c_lng"), "customer_id")
+        .join(sell.select("seller_id", "s_lat", "s_lng"), "seller_id")
+        .where(F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull()
+               & F.col("s_lat").isNotNull() & F.col("s_lng").isNotNull())
+    )
+    km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+    ratio = F.when(F.col("price") > 0, F.col("freight_value").cast("double") / F.col("price").cast("double"))
+    return (
+        lines.groupBy((F.floor(km / F.lit(float(band_km))) * F.lit(float(band_km))).alias("band_start_km"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("freight_value").cast("decimal(28,2)").alias("total_freight"),
+            mean_of_sum(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight"),
+            F.avg(ratio).alias("avg_freight_ratio"),
+        )
+    )
+
+
+FREIGHT_BY_DISTANCE_BAND_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items),
+z AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+      FROM geolocation GROUP BY 1),
+l AS (
+  SELECT i.price, i.freight_value, zc.lat AS c_lat, zc.lng AS c_lng, zs.lat AS s_lat, zs.lng AS s_lng
+  FROM i JOIN market_orders o ON i.order_id = o.order_id
+  JOIN customers c ON o.customer_id = c.customer_id
+  JOIN sellers s ON i.seller_id = s.seller_id
+  JOIN z zc ON c.customer_zip_code_prefix = zc.zip
+  JOIN z zs ON s.seller_zip_code_prefix = zs.zip
+  WHERE zc.lat IS NOT NULL AND zc.lng IS NOT NULL AND zs.lat IS NOT NULL AND zs.lng IS NOT NULL),
+d AS (
+  SELECT *, 2 * 6371.0 * asin(sqrt(pow(sin((radians(c_lat) - radians(s_lat)) / 2), 2)
+            + cos(radians(s_lat)) * cos(radians(c_lat)) * pow(sin((radians(c_lng) - radians(s_lng)) / 2), 2))) AS km
+  FROM l)
+SELECT floor(km / 100.0) * 100.0 AS band_start_km, count(*) AS lines, sum(freight_value) AS total_freight,
+       CAST(sum(freight_value) AS DOUBLE) / nullif(count(freight_value), 0) AS avg_freight,
+       avg(CASE WHEN price > 0 THEN CAST(freight_value AS DOUBLE) / CAST(price AS DOUBLE) END) AS avg_freight_ratio
+FROM d GROUP BY 1
+"""
+
+
+def review_response_hours_by_score(t: Tables) -> DataFrame:
+    """Per review score and creation month: reviews, answered reviews and mean hours to the answer."""
+    hours_us = micros_between("review_creation_date", "review_answer_timestamp")
+    return (
+        t.reviews.groupBy("review_score", month_start("review_creation_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count(hours_us).alias("answered"),
+            F.sum(hours_us.cast(EXACT)).alias("_us"),
+        )
+        .select(
+            "review_score",
+            "month",
+            "reviews",
+            "answered",
+            (mean_of_sum(F.col("_us"), F.col("answered")) / F.lit(3_600_000_000.0)).alias("avg_response_hours"),
+        )
+    )
+
+
+REVIEW_RESPONSE_HOURS_BY_SCORE_SQL = """
+WITH r AS (
+  SELECT * FROM order_reviews
+  QUALIFY row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY review_creation_date ASC NULLS FIRST, order_id ASC NULLS FIRST,
+             review_answer_timestamp ASC NULLS FIRST, review_score ASC NULLS FIRST,
+             review_comment_title ASC NULLS FIRST, review_comment_message ASC NULLS FIRST) = 1)
+SELECT review_score, CAST(date_trunc('month', review_creation_date) AS TIMESTAMP) AS month, count(*) AS reviews,
+       count(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) AS answered,
+       CAST(sum(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) AS DOUBLE)
+         / nullif(count(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)), 0)
+         / 3600000000.0 AS avg_response_hours
+FROM r GROUP BY 1, 2
+"""

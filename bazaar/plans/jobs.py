@@ -352,3 +352,11 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeat_purchase_by_cohort(load(spark, folder))
+
+
+def freight_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.freight_by_distance_band(load(spark, folder))
+
+
+def review_response_hours_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.review_response_hours_by_score(load(spark, folder))

@@ -69,6 +69,9 @@ REPORT_CASES = [
     ("review_score_by_category", reports.review_score_by_category, reports.REVIEW_SCORE_BY_CATEGORY_SQL),
     ("seller_scorecard", reports.seller_scorecard, reports.SELLER_SCORECARD_SQL),
     ("repeat_purchase_by_cohort", reports.repeat_purchase_by_cohort, reports.REPEAT_PURCHASE_BY_COHORT_SQL),
+    ("freight_by_distance_band", reports.freight_by_distance_band, reports.FREIGHT_BY_DISTANCE_BAND_SQL),
+    ("review_response_hours_by_score", reports.review_response_hours_by_score,
+     reports.REVIEW_RESPONSE_HOURS_BY_SCORE_SQL),
 ]
 
 
