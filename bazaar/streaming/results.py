@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar import schemas
 from bazaar.functions.columns import month_start
@@ -21,6 +22,28 @@ from bazaar.operators.reviews import REVIEW_COLUMNS, REVIEW_PREFERENCE
 from bazaar.streaming.changelog import current, sink_paths, stream_table, write_changes
 from bazaar.tables import read_table
 
+MONTH_COUNTS = T.StructType([T.StructField("month", T.TimestampNTZType()), T.StructField("num_orders", T.LongType())])
+TYPE_COUNTS = T.StructType([T.StructField("payment_type", T.StringType()), T.StructField("num_payments", T.LongType())])
+STATE_REVENUE = T.StructType(
+    [T.StructField("state", T.StringType()), T.StructField("total_revenue", T.DecimalType(28, 2))]
+)
+ORDERS_CURATED_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        *[T.StructField(c, T.DoubleType()) for c in
+          ["hours_to_approval", "days_to_carrier", "days_carrier_to_customer", "days_est_vs_actual"]],
+        T.StructField("order_items_value", T.DecimalType(28, 2)),
+        T.StructField("freight_value", T.DecimalType(28, 2)),
+        T.StructField("freight_ratio", T.DoubleType()),
+        *[T.StructField(c, T.LongType()) for c in ["distinct_sellers", "distinct_products", "total_items"]],
+        T.StructField("max_installments", T.IntegerType()),
+        T.StructField("primary_payment_type", T.StringType()),
+        *[T.StructField(c, T.IntegerType()) for c in
+          ["freight_ratio_outlier", "neg_days_to_carrier", "neg_days_carrier_to_customer"]],
+    ]
+)
+
 
 def stream_orders_per_month(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
     """Orders per purchase month, kept current as order files arrive (late rows count in their month)."""
@@ -30,7 +53,7 @@ def stream_orders_per_month(spark: SparkSession, landing: str, root: str, max_fi
     )
     sink, ckpt = sink_paths(root, "orders_per_month")
     write_changes(counts, sink, ckpt)
-    return current(spark, sink, ["month"], ["month", "num_orders"])
+    return current(spark, sink, ["month"], ["month", "num_orders"], MONTH_COUNTS)
 
 
 def stream_payments_distribution(
@@ -41,7 +64,7 @@ def stream_payments_distribution(
     counts = pays.groupBy("payment_type").agg(F.count(F.lit(1)).alias("num_payments"))
     sink, ckpt = sink_paths(root, "payments_distribution")
     write_changes(counts, sink, ckpt)
-    return current(spark, sink, ["payment_type"], ["payment_type", "num_payments"])
+    return current(spark, sink, ["payment_type"], ["payment_type", "num_payments"], TYPE_COUNTS)
 
 
 def stream_revenue_by_state(
@@ -66,7 +89,7 @@ def stream_revenue_by_state(
     )
     sink, ckpt = sink_paths(root, "revenue_by_state")
     write_changes(revenue, sink, ckpt)
-    return current(spark, sink, ["state"], ["state", "total_revenue"])
+    return current(spark, sink, ["state"], ["state", "total_revenue"], STATE_REVENUE)
 
 
 def _preference_key():
@@ -85,7 +108,7 @@ def stream_reviews_upsert(spark: SparkSession, landing: str, root: str, max_file
     rows = best.select("review_id", *[F.col(f"_r.{c}").alias(c) for c in values])
     sink, ckpt = sink_paths(root, "reviews")
     write_changes(rows, sink, ckpt)
-    return current(spark, sink, ["review_id"], REVIEW_COLUMNS)
+    return current(spark, sink, ["review_id"], REVIEW_COLUMNS, schemas.ORDER_REVIEWS)
 
 
 _ORDER_FIELDS = [f.name for f in schemas.ORDERS.fields]
@@ -129,4 +152,4 @@ def stream_orders_curated_upsert(
     )
     sink, ckpt = sink_paths(root, "orders_curated")
     write_changes(state, sink, ckpt, transform=_recompute_orders)
-    return current(spark, sink, ["order_id"], ORDERS_CURATED_COLUMNS)
+    return current(spark, sink, ["order_id"], ORDERS_CURATED_COLUMNS, ORDERS_CURATED_SCHEMA)
