@@ -520,3 +520,56 @@ SELECT review_score, CAST(date_trunc('month', review_creation_date) AS TIMESTAMP
          / 3600000000.0 AS avg_response_hours
 FROM r GROUP BY 1, 2
 """
+
+
+def seller_customer_state_flows(t: Tables) -> DataFrame:
+    """Item revenue, lines, orders and mean delivery days per (seller state, customer state) pair.
+
+    Lines need an existing order, customer and seller.  An order counts once
+    per pair it ships along; its delivery time (delivered minus purchase,
+    in days) enters the pair's mean once, when both times are known.
+    """
+    days_us = micros_between("order_purchase_timestamp", "order_delivered_customer_date")
+    orders = t.orders.select("order_id", "customer_id", days_us.alias("delivery_us"))
+    per_pair_order = (
+        t.items.select("order_id", "seller_id", "price")
+        .join(orders, "order_id")
+        .join(t.customers.select("customer_id", F.col("customer_state")), "customer_id")
+        .join(t.sellers.select("seller_id", F.col("seller_state")), "seller_id")
+        .groupBy("seller_state", "customer_state", "order_id")
+        .agg(
+            F.sum("price").alias("revenue"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max("delivery_us").alias("delivery_us"),
+        )
+    )
+    agg = per_pair_order.groupBy("seller_state", "customer_state").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("item_revenue"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("delivery_us").cast(EXACT)).alias("_us"),
+        F.count("delivery_us").alias("_n"),
+    )
+    return agg.select(
+        "seller_state",
+        "customer_state",
+        "item_revenue",
+        "lines",
+        "orders",
+        (mean_of_sum(F.col("_us"), F.col("_n")) / F.lit(float(MICROS_PER_DAY))).alias("avg_delivery_days"),
+    )
+
+
+SELLER_CUSTOMER_STATE_FLOWS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items),
+po AS (
+  SELECT s.seller_state, c.customer_state, o.order_id, sum(i.price) AS revenue, count(*) AS lines,
+         max(epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) AS us
+  FROM i JOIN market_orders o ON i.order_id = o.order_id
+  JOIN customers c ON o.customer_id = c.customer_id
+  JOIN sellers s ON i.seller_id = s.seller_id
+  GROUP BY 1, 2, 3)
+SELECT seller_state, customer_state, sum(revenue) AS item_revenue, sum(lines) AS lines, count(*) AS orders,
+       CAST(sum(us) AS DOUBLE) / nullif(count(us), 0) / 86400000000.0 AS avg_delivery_days
+FROM po GROUP BY 1, 2
+"""

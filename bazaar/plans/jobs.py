@@ -360,3 +360,7 @@ def freight_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_response_hours_by_score(spark: SparkSession, folder: str) -> DataFrame:
     return reports.review_response_hours_by_score(load(spark, folder))
+
+
+def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_customer_state_flows(load(spark, folder))

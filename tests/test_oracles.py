@@ -72,6 +72,7 @@ REPORT_CASES = [
     ("freight_by_distance_band", reports.freight_by_distance_band, reports.FREIGHT_BY_DISTANCE_BAND_SQL),
     ("review_response_hours_by_score", reports.review_response_hours_by_score,
      reports.REVIEW_RESPONSE_HOURS_BY_SCORE_SQL),
+    ("seller_customer_state_flows", reports.seller_customer_state_flows, reports.SELLER_CUSTOMER_STATE_FLOWS_SQL),
 ]
 
 
