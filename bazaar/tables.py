@@ -12,7 +12,7 @@ declared schemas.  Two derived views are shared by most jobs:
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,24 +56,63 @@ def keys_of(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-@dataclass
+# Bundle field -> stored table name.
+FIELDS = {
+    "customers": "customers",
+    "orders": "market_orders",
+    "items_raw": "order_items",
+    "payments": "order_payments",
+    "reviews_raw": "order_reviews",
+    "products": "products",
+    "sellers": "sellers",
+    "geolocation": "geolocation",
+    "translation": "category_translation",
+}
+
+
 class Tables:
-    """Lazy DataFrames of the nine base tables plus the de-duplicated views."""
-
-    customers: DataFrame
-    orders: DataFrame
-    items_raw: DataFrame
-    payments: DataFrame
-    reviews_raw: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    geolocation: DataFrame
-    translation: DataFrame
-    _cache: dict = field(default_factory=dict, repr=False)
+    """Lazy DataFrames of the nine base tables plus the de-duplicated views.
+
+    Frames are given directly (keyword per field) or read on first use by
+    :meth:`load`, so a job only lists the files of the tables it touches.
+    """
+
+    def __init__(
+        self,
+        loader: Callable[[str], DataFrame] | None = None,
+        session: SparkSession | None = None,
+        **frames: DataFrame,
+    ):
+        unknown = set(frames) - set(FIELDS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames: dict[str, DataFrame] = dict(frames)
+        self._loader = loader
+        self._session = session
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, field: str) -> DataFrame:
+        if field not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"table {FIELDS[field]!r} was not given")
+            self._frames[field] = self._loader(FIELDS[field])
+        return self._frames[field]
+
+    customers = property(lambda self: self._get("customers"))
+    orders = property(lambda self: self._get("orders"))
+    items_raw = property(lambda self: self._get("items_raw"))
+    payments = property(lambda self: self._get("payments"))
+    reviews_raw = property(lambda self: self._get("reviews_raw"))
+    products = property(lambda self: self._get("products"))
+    sellers = property(lambda self: self._get("sellers"))
+    geolocation = property(lambda self: self._get("geolocation"))
+    translation = property(lambda self: self._get("translation"))
 
     @property
     def spark(self) -> SparkSession:
-        return self.orders.sparkSession
+        if self._session is not None:
+            return self._session
+        return next(iter(self._frames.values())).sparkSession
 
     @property
     def items(self) -> DataFrame:
@@ -91,33 +130,10 @@ class Tables:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Tables":
-        """Read all nine tables from ``folder``; nothing is computed yet."""
-
-        def rd(name: str) -> DataFrame:
-            return read_table(spark, folder, name, fmt)
-
-        return cls(
-            customers=rd("customers"),
-            orders=rd("market_orders"),
-            items_raw=rd("order_items"),
-            payments=rd("order_payments"),
-            reviews_raw=rd("order_reviews"),
-            products=rd("products"),
-            sellers=rd("sellers"),
-            geolocation=rd("geolocation"),
-            translation=rd("category_translation"),
-        )
+        """The nine tables of ``folder``, each read on first use; nothing is computed yet."""
+        return cls(loader=lambda name: read_table(spark, folder, name, fmt), session=spark)
 
     def by_name(self, name: str) -> DataFrame:
         """Base table by its stored name (``market_orders`` for orders)."""
-        return {
-            "customers": self.customers,
-            "market_orders": self.orders,
-            "order_items": self.items_raw,
-            "order_payments": self.payments,
-            "order_reviews": self.reviews_raw,
-            "products": self.products,
-            "sellers": self.sellers,
-            "geolocation": self.geolocation,
-            "category_translation": self.translation,
-        }[name]
+        field = {stored: f for f, stored in FIELDS.items()}[name]
+        return self._get(field)
