@@ -146,6 +146,19 @@ def pattern(column: str, regex: str, name: str | None = None) -> Rule:
     return Rule(name or f"pattern_{column}", F.count_if(~ok), 0)
 
 
+def pattern_offenders(df: DataFrame, column: str, regex: str) -> DataFrame:
+    """Distinct values of ``column`` that do not fully match ``regex`` (NULL included)."""
+    ok = F.coalesce(F.col(column).rlike(regex), F.lit(False))
+    return df.where(~ok).select(column).distinct()
+
+
+def identity_offenders(df: DataFrame, key: str, value: str, num: str, den: str, tol: float = 1e-6) -> DataFrame:
+    """Keys of rows breaking ``value = num / den`` (where ``den > 0``); limit it for examples."""
+    ratio = F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+    bad = (F.col(den) > 0) & (F.abs(F.col(value).cast("double") - ratio) > tol)
+    return df.where(F.coalesce(bad, F.lit(False))).select(key, value, num, den)
+
+
 def allowed_values(column: str, values: Sequence, name: str | None = None) -> Rule:
     """Values within a set; NULL is a violation."""
     ok = F.coalesce(F.col(column).isin(*values), F.lit(False))

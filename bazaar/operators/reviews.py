@@ -38,14 +38,15 @@ def review_order() -> list:
     return [F.col(c).asc_nulls_first() for c in REVIEW_PREFERENCE]
 
 
-def dedupe_reviews(reviews: DataFrame) -> DataFrame:
+def dedupe_reviews(reviews: DataFrame, order: list | None = None) -> DataFrame:
     """Keep the preferred row per ``review_id``.
 
+    ``order`` (column expressions) replaces the default preference order.
     A ``row_number() == 1`` filter over a window partitioned by the key;
     Spark plans it with a per-partition group limit before the shuffle, so
     repeated ids are reduced map-side.
     """
-    w = Window.partitionBy("review_id").orderBy(*review_order())
+    w = Window.partitionBy("review_id").orderBy(*(order or review_order()))
     return (
         reviews.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)

@@ -50,3 +50,10 @@ def test_ratio_identity(spark):
 def test_missing_columns(spark, frame):
     got = report(frame, [C.has_columns(frame, ["n", "x", "nope"])])
     assert got["columns"]["observed"] == 1.0 and not got["columns"]["passed"]
+
+
+def test_offender_listings(spark, frame):
+    bad = sorted(r["state"] or "" for r in C.pattern_offenders(frame, "state", "^[A-Z]{2}$").collect())
+    assert bad == ["", "rj"]
+    df = spark.createDataFrame([("k1", 2.0, 4.0, 2), ("k2", 3.0, 4.0, 2)], "k string, v double, num double, den int")
+    assert [r["k"] for r in C.identity_offenders(df, "k", "v", "num", "den").collect()] == ["k2"]
