@@ -72,11 +72,6 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def english_category(translated: str | Column) -> Column:
-    """English category name only (no fallback)."""
-    return col(translated)
-
-
 def display_category(english: str | Column, original: str | Column) -> Column:
     """English name, else the original name, else ``'Unknown'``."""
     return F.coalesce(col(english), col(original), F.lit("Unknown"))
