@@ -7,12 +7,16 @@ folder holds the ``_SUCCESS`` marker of a committed write, so a folder left
 half-written by a stopped run is treated as missing and replaced.
 
 Every batch records one manifest row per result (name, status, rows),
-finishes even when a result fails, writes the manifest to
-``root/_manifest``, and only then raises if anything failed.
+finishes even when a result fails, writes the manifest to a new folder
+``root/_manifests/<YYYYmmdd_HHMMSS>-<id>``, and only then raises if
+anything failed.  Result folders are replaced on purpose: publishing a
+result means overwriting its previous version.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,7 +72,8 @@ def _publish(
             manifest.append((name, "failed", None))
             failed.append(name)
     frame = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
-    frame.coalesce(1).write.mode("overwrite").option("header", True).csv(join_path(root, "_manifest"))
+    run = f"{dt.datetime.now():%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
+    frame.coalesce(1).write.option("header", True).csv(join_path(root, "_manifests", run))
     if failed:
         raise PublishError(failed, frame)
     return frame
