@@ -17,16 +17,26 @@ from pyspark.sql import functions as F
 from bazaar.functions.columns import MICROS_PER_DAY, mean_of_sum, micros_between, month_start
 from bazaar.functions.ranking import exact_quantiles
 from bazaar.operators.kpis import categorized_products
-from bazaar.operators.orders import orders_curated
-from bazaar.tables import Tables
+from bazaar.tables import Tables, keys_of
 
 EXACT = "decimal(20,0)"
 APPROX_ACCURACY = 100_000
 
 
 def freight_ratio_values(t: Tables) -> DataFrame:
-    """The non-NULL per-order freight-to-price ratios of the order feature table."""
-    return orders_curated(t).select("freight_ratio").where(F.col("freight_ratio").isNotNull())
+    """The non-NULL per-order freight-to-price ratios of the order feature table.
+
+    The ratio depends on the order's item lines only, so it is computed from
+    per-order item sums of the orders that exist, without the payment side
+    of the feature table.
+    """
+    sums = t.items.groupBy("order_id").agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+    ratio = F.try_divide(F.col("f").cast("double"), F.nullif(F.col("p"), F.lit(0)).cast("double"))
+    return (
+        sums.join(keys_of(t.orders, "order_id"), "order_id", "left_semi")
+        .select(ratio.alias("freight_ratio"))
+        .where(F.col("freight_ratio").isNotNull())
+    )
 
 
 def profile_column(df: DataFrame, column: str) -> DataFrame:
