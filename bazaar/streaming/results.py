@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from bazaar import schemas
 from bazaar.functions.columns import month_start
-from bazaar.operators.orders import ORDERS_CURATED_COLUMNS, curated_orders
+from bazaar.operators.orders import ORDERS_CURATED_COLUMNS, basket_columns, order_outlier_flags, order_timings
 from bazaar.operators.reviews import REVIEW_COLUMNS, REVIEW_PREFERENCE
 from bazaar.streaming.changelog import current, sink_paths, stream_table, write_changes
 from bazaar.tables import read_table
@@ -112,17 +112,25 @@ def stream_reviews_upsert(spark: SparkSession, landing: str, root: str, max_file
 
 
 _ORDER_FIELDS = [f.name for f in schemas.ORDERS.fields]
-_ITEM_FIELDS = [f.name for f in schemas.ORDER_ITEMS.fields]
-_PAYMENT_FIELDS = [f.name for f in schemas.ORDER_PAYMENTS.fields]
 
 
 def _recompute_orders(batch: DataFrame) -> DataFrame:
-    """Order features of the orders updated in a micro-batch, from all their rows seen so far."""
+    """Order features of the orders updated in a micro-batch, from their running summaries."""
     known = batch.where(F.col("o").isNotNull())
-    orders = known.select("o.*")
-    items = known.select(F.explode("items").alias("i")).select("i.*").dropDuplicates(["order_id", "order_item_id"])
-    payments = known.select(F.explode("payments").alias("p")).select("p.*")
-    return curated_orders(orders, items, payments)
+    timed = order_timings(known.select("o.*"))
+    summaries = known.select(
+        F.col("o.order_id").alias("order_id"),
+        "price_sum",
+        "freight_sum",
+        "lines",
+        "distinct_sellers",
+        "distinct_products",
+        "payment_rows",
+        "max_installments",
+        "primary_payment_type",
+    )
+    joined = timed.join(summaries, "order_id").select(*timed.columns, *basket_columns())
+    return order_outlier_flags(joined).select(*ORDERS_CURATED_COLUMNS)
 
 
 def stream_orders_curated_upsert(
@@ -130,25 +138,44 @@ def stream_orders_curated_upsert(
 ) -> DataFrame:
     """The order feature table kept current while orders, items and payments arrive in any interleaving.
 
-    The three streams are merged into one keyed by ``order_id``; state
-    holds each order's row, its distinct item lines and its payment rows.
-    Every order touched in a micro-batch is recomputed from that state and
-    stored; orders whose own row has not arrived yet wait until it does.
+    State per order is a fixed set of running summaries, never the order's
+    rows: item lines, (order, seller) and (order, product) pairs first pass
+    streaming de-duplication (state per line or pair, spread by key), then
+    one aggregation per order keeps the order row, price and freight sums,
+    line, seller, product and payment-row counts, the maximum instalments
+    and the payment-type mode.  Every order touched in a micro-batch is
+    recomputed from its summaries and stored; orders whose own row has not
+    arrived yet wait until it does.
     """
     o = stream_table(spark, landing, "market_orders", schemas.ORDERS, max_files)
     i = stream_table(spark, landing, "order_items", schemas.ORDER_ITEMS, max_files)
     p = stream_table(spark, landing, "order_payments", schemas.ORDER_PAYMENTS, max_files)
-    order_t = F.struct(*[F.col(c) for c in _ORDER_FIELDS])
-    item_t = F.struct(*[F.col(c) for c in _ITEM_FIELDS])
-    pay_t = F.struct(*[F.col(c) for c in _PAYMENT_FIELDS])
-    tagged_o = o.select("order_id", order_t.alias("o"))
-    tagged_i = i.select("order_id", item_t.alias("i"))
-    tagged_p = p.select("order_id", pay_t.alias("p"))
-    merged = tagged_o.unionByName(tagged_i, allowMissingColumns=True).unionByName(
-        tagged_p, allowMissingColumns=True
+    lines = i.dropDuplicates(["order_id", "order_item_id"]).select(
+        "order_id", "price", "freight_value", F.lit(1).alias("line")
+    )
+    sellers = (
+        i.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").dropDuplicates()
+        .select("order_id", F.lit(1).alias("seller"))
+    )
+    products = (
+        i.where(F.col("product_id").isNotNull()).select("order_id", "product_id").dropDuplicates()
+        .select("order_id", F.lit(1).alias("product"))
     )
+    pays = p.select("order_id", F.lit(1).alias("payment"), "payment_installments", "payment_type")
+    heads = o.select("order_id", F.struct(*[F.col(c) for c in _ORDER_FIELDS]).alias("o"))
+    merged = heads
+    for part in (lines, sellers, products, pays):
+        merged = merged.unionByName(part, allowMissingColumns=True)
     state = merged.groupBy("order_id").agg(
-        F.max("o").alias("o"), F.collect_set("i").alias("items"), F.collect_list("p").alias("payments")
+        F.max("o").alias("o"),
+        F.sum("price").alias("price_sum"),
+        F.sum("freight_value").alias("freight_sum"),
+        F.count("line").alias("lines"),
+        F.count("seller").alias("distinct_sellers"),
+        F.count("product").alias("distinct_products"),
+        F.count("payment").alias("payment_rows"),
+        F.max("payment_installments").alias("max_installments"),
+        F.mode("payment_type", deterministic=True).alias("primary_payment_type"),
     )
     sink, ckpt = sink_paths(root, "orders_curated")
     write_changes(state, sink, ckpt, transform=_recompute_orders)
