@@ -583,3 +583,58 @@ SELECT seller_state, customer_state, sum(revenue) AS item_revenue, sum(lines) AS
        CAST(sum(us) AS DOUBLE) / nullif(count(us), 0) / 86400000000.0 AS avg_delivery_days
 FROM po GROUP BY 1, 2
 """
+
+
+def payment_installment_mix_by_state(t: Tables) -> DataFrame:
+    """Per customer state: paid orders, their shares by instalment plan, and the mean instalment value.
+
+    Orders of existing customers with at least one payment row count; an
+    order's plan is its largest instalment count (at most 1, 2 to 5, or 6
+    and more; orders whose rows carry no count are in none).  The mean
+    instalment value is payment value over instalments, across payment rows
+    with a positive instalment count.
+    """
+    inst = F.col("payment_installments")
+    per_order = t.payments.groupBy("order_id").agg(
+        F.max(inst).alias("plan"),
+        F.sum(F.when(inst > 0, F.col("payment_value"))).alias("value"),
+        F.sum(F.when(inst > 0, inst)).alias("inst"),
+    )
+    rows = per_order.join(t.orders.select("order_id", "customer_id"), "order_id").join(
+        t.customers.select("customer_id", F.col("customer_state").alias("state")), "customer_id"
+    )
+    plan = F.col("plan")
+    agg = rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("paid_orders"),
+        F.count_if(plan <= 1).alias("_one"),
+        F.count_if(plan.between(2, 5)).alias("_few"),
+        F.count_if(plan >= 6).alias("_many"),
+        F.sum("value").alias("_value"),
+        F.sum("inst").alias("_inst"),
+    )
+    return agg.select(
+        "state",
+        "paid_orders",
+        (F.col("_one") / F.col("paid_orders")).alias("share_single"),
+        (F.col("_few") / F.col("paid_orders")).alias("share_2_to_5"),
+        (F.col("_many") / F.col("paid_orders")).alias("share_6_plus"),
+        mean_of_sum(F.col("_value"), F.col("_inst")).alias("avg_installment_value"),
+    )
+
+
+PAYMENT_INSTALLMENT_MIX_BY_STATE_SQL = """
+WITH po AS (
+  SELECT order_id, max(payment_installments) AS plan,
+         sum(CASE WHEN payment_installments > 0 THEN payment_value END) AS value,
+         sum(CASE WHEN payment_installments > 0 THEN payment_installments END) AS inst
+  FROM order_payments GROUP BY order_id),
+r AS (
+  SELECT c.customer_state AS state, po.*
+  FROM po JOIN market_orders o ON po.order_id = o.order_id JOIN customers c ON o.customer_id = c.customer_id)
+SELECT state, count(*) AS paid_orders,
+       count(*) FILTER (WHERE plan <= 1) / count(*) AS share_single,
+       count(*) FILTER (WHERE plan BETWEEN 2 AND 5) / count(*) AS share_2_to_5,
+       count(*) FILTER (WHERE plan >= 6) / count(*) AS share_6_plus,
+       CAST(sum(value) AS DOUBLE) / CAST(nullif(sum(inst), 0) AS DOUBLE) AS avg_installment_value
+FROM r GROUP BY state
+"""

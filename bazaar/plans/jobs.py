@@ -364,3 +364,7 @@ def review_response_hours_by_score(spark: SparkSession, folder: str) -> DataFram
 
 def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_customer_state_flows(load(spark, folder))
+
+
+def payment_installment_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_installment_mix_by_state(load(spark, folder))

@@ -73,6 +73,8 @@ REPORT_CASES = [
     ("review_response_hours_by_score", reports.review_response_hours_by_score,
      reports.REVIEW_RESPONSE_HOURS_BY_SCORE_SQL),
     ("seller_customer_state_flows", reports.seller_customer_state_flows, reports.SELLER_CUSTOMER_STATE_FLOWS_SQL),
+    ("payment_installment_mix_by_state", reports.payment_installment_mix_by_state,
+     reports.PAYMENT_INSTALLMENT_MIX_BY_STATE_SQL),
 ]
 
 
