@@ -638,3 +638,45 @@ SELECT state, count(*) AS paid_orders,
        CAST(sum(value) AS DOUBLE) / CAST(nullif(sum(inst), 0) AS DOUBLE) AS avg_installment_value
 FROM r GROUP BY state
 """
+
+
+def category_delivery_delay(t: Tables) -> DataFrame:
+    """Per product category and purchase month: delivered orders and the share delivered after the estimate.
+
+    A delivered order counts once for each distinct category among its
+    item lines (English name, else original, else 'Unknown'); a NULL
+    estimate is not late.
+    """
+    cats = categorized_products(t).select("product_id", "category")
+    order_cats = (
+        t.items.select("order_id", "product_id")
+        .join(cats, "product_id", "left")
+        .select("order_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
+        .distinct()
+    )
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    delivered = t.orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month"), F.coalesce(late, F.lit(False)).alias("late")
+    )
+    return (
+        order_cats.join(delivered, "order_id")
+        .groupBy("category", "month")
+        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders"))
+        .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+    )
+
+
+CATEGORY_DELIVERY_DELAY_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items),
+oc AS (
+  SELECT DISTINCT i.order_id, coalesce(t.product_category_name_english, p.product_category_name, 'Unknown') AS category
+  FROM i LEFT JOIN products p ON i.product_id = p.product_id
+  LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name)
+SELECT oc.category, CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS month,
+       count(*) AS delivered_orders,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_orders,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) / count(*) AS late_share
+FROM oc JOIN market_orders o ON oc.order_id = o.order_id
+WHERE o.order_delivered_customer_date IS NOT NULL
+GROUP BY 1, 2
+"""

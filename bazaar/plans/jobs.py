@@ -368,3 +368,7 @@ def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_installment_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_installment_mix_by_state(load(spark, folder))
+
+
+def category_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_delivery_delay(load(spark, folder))

@@ -75,6 +75,7 @@ REPORT_CASES = [
     ("seller_customer_state_flows", reports.seller_customer_state_flows, reports.SELLER_CUSTOMER_STATE_FLOWS_SQL),
     ("payment_installment_mix_by_state", reports.payment_installment_mix_by_state,
      reports.PAYMENT_INSTALLMENT_MIX_BY_STATE_SQL),
+    ("category_delivery_delay", reports.category_delivery_delay, reports.CATEGORY_DELIVERY_DELAY_SQL),
 ]
 
 
