@@ -680,3 +680,66 @@ FROM oc JOIN market_orders o ON oc.order_id = o.order_id
 WHERE o.order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def lifetime_value_by_cohort(t: Tables, horizons: tuple[int, ...] = (30, 90, 180)) -> DataFrame:
+    """Per first-purchase month: persons and mean item revenue per person within each horizon.
+
+    A person's orders are those of their existing accounts with a purchase
+    time; an order counts toward horizon ``d`` when it was placed at most
+    ``d`` whole days (by wall clock) after the person's first purchase,
+    the first order included.  Persons without priced items count as 0.
+    """
+    ts = F.col("order_purchase_timestamp")
+    po = (
+        t.orders.where(ts.isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp")
+        .join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .where(F.col("customer_unique_id").isNotNull())
+    )
+    first = po.groupBy("customer_unique_id").agg(F.min(ts).alias("first_ts"))
+    revenue = t.items.groupBy("order_id").agg(F.sum("price").alias("revenue"))
+    gap = micros_between("first_ts", "order_purchase_timestamp")
+    per_person = (
+        po.join(first, "customer_unique_id")
+        .join(revenue, "order_id", "left")
+        .groupBy("customer_unique_id", "first_ts")
+        .agg(
+            *[
+                F.coalesce(F.sum(F.when(gap <= F.lit(d * MICROS_PER_DAY), F.col("revenue"))), F.lit(0)).alias(f"_r{d}")
+                for d in horizons
+            ]
+        )
+    )
+    agg = per_person.groupBy(month_start("first_ts").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("persons"), *[F.sum(f"_r{d}").alias(f"_s{d}") for d in horizons]
+    )
+    return agg.select(
+        "cohort_month",
+        "persons",
+        *[mean_of_sum(F.col(f"_s{d}"), F.col("persons")).alias(f"avg_revenue_{d}d") for d in horizons],
+    )
+
+
+LIFETIME_VALUE_BY_COHORT_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items),
+po AS (
+  SELECT o.order_id, o.order_purchase_timestamp AS ts, c.customer_unique_id AS person
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+f AS (SELECT person, min(ts) AS first_ts FROM po GROUP BY person),
+rev AS (SELECT order_id, sum(price) AS revenue FROM i GROUP BY order_id),
+p AS (
+  SELECT f.person, f.first_ts,
+         coalesce(sum(CASE WHEN epoch_us(po.ts) - epoch_us(f.first_ts) <= 30 * 86400000000 THEN rev.revenue END), 0) AS r30,
+         coalesce(sum(CASE WHEN epoch_us(po.ts) - epoch_us(f.first_ts) <= 90 * 86400000000 THEN rev.revenue END), 0) AS r90,
+         coalesce(sum(CASE WHEN epoch_us(po.ts) - epoch_us(f.first_ts) <= 180 * 86400000000 THEN rev.revenue END), 0)
+           AS r180
+  FROM f JOIN po ON f.person = po.person LEFT JOIN rev ON po.order_id = rev.order_id
+  GROUP BY f.person, f.first_ts)
+SELECT CAST(date_trunc('month', first_ts) AS TIMESTAMP) AS cohort_month, count(*) AS persons,
+       CAST(sum(r30) AS DOUBLE) / count(*) AS avg_revenue_30d,
+       CAST(sum(r90) AS DOUBLE) / count(*) AS avg_revenue_90d,
+       CAST(sum(r180) AS DOUBLE) / count(*) AS avg_revenue_180d
+FROM p GROUP BY 1
+"""

@@ -372,3 +372,7 @@ def payment_installment_mix_by_state(spark: SparkSession, folder: str) -> DataFr
 
 def category_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_delivery_delay(load(spark, folder))
+
+
+def lifetime_value_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lifetime_value_by_cohort(load(spark, folder))

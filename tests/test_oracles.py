@@ -76,6 +76,7 @@ REPORT_CASES = [
     ("payment_installment_mix_by_state", reports.payment_installment_mix_by_state,
      reports.PAYMENT_INSTALLMENT_MIX_BY_STATE_SQL),
     ("category_delivery_delay", reports.category_delivery_delay, reports.CATEGORY_DELIVERY_DELAY_SQL),
+    ("lifetime_value_by_cohort", reports.lifetime_value_by_cohort, reports.LIFETIME_VALUE_BY_COHORT_SQL),
 ]
 
 
