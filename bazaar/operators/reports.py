@@ -743,3 +743,37 @@ SELECT CAST(date_trunc('month', first_ts) AS TIMESTAMP) AS cohort_month, count(*
        CAST(sum(r180) AS DOUBLE) / count(*) AS avg_revenue_180d
 FROM p GROUP BY 1
 """
+
+
+def seller_review_trend(t: Tables) -> DataFrame:
+    """Per seller and review month: reviews of orders holding the seller's items, and their mean score.
+
+    Reviews are one per review_id; a review counts once per seller of its
+    order.  The month is the review's creation month.
+    """
+    sellers_of_orders = t.items.select("order_id", "seller_id").distinct()
+    reviews = t.reviews.select("order_id", "review_score", month_start("review_creation_date").alias("month"))
+    return (
+        reviews.join(sellers_of_orders, "order_id")
+        .groupBy("seller_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            mean_of_sum(F.sum("review_score"), F.count("review_score")).alias("avg_score"),
+        )
+    )
+
+
+SELLER_REVIEW_TREND_SQL = """
+WITH i AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+r AS (
+  SELECT * FROM order_reviews
+  QUALIFY row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY review_creation_date ASC NULLS FIRST, order_id ASC NULLS FIRST,
+             review_answer_timestamp ASC NULLS FIRST, review_score ASC NULLS FIRST,
+             review_comment_title ASC NULLS FIRST, review_comment_message ASC NULLS FIRST) = 1)
+SELECT i.seller_id, CAST(date_trunc('month', r.review_creation_date) AS TIMESTAMP) AS month, count(*) AS reviews,
+       CAST(sum(r.review_score) AS DOUBLE) / nullif(count(r.review_score), 0) AS avg_score
+FROM r JOIN i ON r.order_id = i.order_id
+GROUP BY 1, 2
+"""

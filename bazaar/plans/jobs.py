@@ -376,3 +376,7 @@ def category_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifetime_value_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lifetime_value_by_cohort(load(spark, folder))
+
+
+def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_review_trend(load(spark, folder))

@@ -77,6 +77,7 @@ REPORT_CASES = [
      reports.PAYMENT_INSTALLMENT_MIX_BY_STATE_SQL),
     ("category_delivery_delay", reports.category_delivery_delay, reports.CATEGORY_DELIVERY_DELAY_SQL),
     ("lifetime_value_by_cohort", reports.lifetime_value_by_cohort, reports.LIFETIME_VALUE_BY_COHORT_SQL),
+    ("seller_review_trend", reports.seller_review_trend, reports.SELLER_REVIEW_TREND_SQL),
 ]
 
 
