@@ -25,6 +25,7 @@ TOP_K = 5
 
 
 def load(spark: SparkSession, folder: str) -> Tables:
+    """The table bundle of ``folder`` (each table read on first use)."""
     return Tables.load(spark, folder)
 
 
@@ -32,78 +33,97 @@ def load(spark: SparkSession, folder: str) -> Tables:
 
 
 def customers_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers table as stored."""
     return kpis.customers_all(load(spark, folder))
 
 
 def orders_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders table as stored (wall-clock timestamps)."""
     return kpis.orders_all(load(spark, folder))
 
 
 def products_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product id of the catalogue."""
     return kpis.products_all(load(spark, folder))
 
 
 def customers_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customer accounts per stored state, NULL its own group, largest first."""
     return kpis.customers_per_state(load(spark, folder))
 
 
 def customers_who_order_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, distinct existing customers with at least one order that has items."""
     return kpis.customers_who_order_per_state(load(spark, folder))
 
 
 def customers_orders_with_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order customer ids having an order with items (customers not consulted)."""
     return kpis.customers_orders_with_items(load(spark, folder))
 
 
 def customers_no_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with no order, or with at least one order that has no items."""
     return kpis.customers_no_orders(load(spark, folder))
 
 
 def customers_order_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per existing customer, ascending; all customers without orders form one (NULL, 0) row."""
     return kpis.customers_order_frequency(load(spark, folder))
 
 
 def customers_aov(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue divided by distinct purchasing customers (not by orders)."""
     return kpis.customers_aov(load(spark, folder))
 
 
 def orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per purchase month (wall clock), oldest first; empty months are not filled."""
     return kpis.orders_per_month(load(spark, folder))
 
 
 def payments_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows per stored payment type, repeats included, largest first."""
     return kpis.payments_distribution(load(spark, folder))
 
 
 def products_orders_per(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines per catalogued product with sales, largest first."""
     return kpis.products_orders_per(load(spark, folder))
 
 
 def products_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Item sales per category (English, else original, else 'Unknown'), unsold ones at 0."""
     return kpis.products_top_categories(load(spark, folder))
 
 
 def revenue_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of item prices, freight excluded; NULL when no item has a price."""
     return kpis.revenue_total(load(spark, folder))
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue per existing purchasing customer, largest first."""
     return kpis.revenue_by_customer(load(spark, folder))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue per customer state (NULL its own group), largest first. The flagship KPI."""
     return kpis.revenue_by_state(load(spark, folder))
 
 
 def revenue_per_capita_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """State revenue divided by that state's purchasing customers; NULL states match each other."""
     return kpis.revenue_per_capita_per_state(load(spark, folder))
 
 
 def revenue_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue, ordering orders and customers per (state, purchase month)."""
     return kpis.revenue_by_state_month(load(spark, folder))
 
 
 def category_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Item sales and line counts per (category, purchase month); items need an existing order."""
     return kpis.category_sales_by_month(load(spark, folder))
 
 
@@ -111,50 +131,62 @@ def category_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person with an order; blocks a person lacks stay NULL."""
     return customers.customers_curated(load(spark, folder))
 
 
 def orders_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order: customer, durations, basket, payments and flags."""
     return orders.orders_curated(load(spark, folder))
 
 
 def product_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per catalogued product: English category, weighted means and distinct orders."""
     return products.product_stats(load(spark, folder))
 
 
 def seller_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per seller: distinct orders, weighted mean carrier-to-customer days and score."""
     return products.seller_stats(load(spark, folder))
 
 
 def products_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """Product statistics linked to seller statistics through each sold item line."""
     return products.products_curated(load(spark, folder))
 
 
 def churn_label(spark: SparkSession, folder: str) -> DataFrame:
+    """1 for customers whose last order date is more than ``days`` days before ``as_of``."""
     return churn.churn_label(load(spark, folder), REFERENCE_DATE)
 
 
 def churn_label_at_data_end(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`churn_label`, measured from the latest purchase date over all orders."""
     return churn.churn_label_at_data_end(load(spark, folder))
 
 
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM features, state and data-end churn label for existing customers who bought items."""
     return churn.churn_features(load(spark, folder), REFERENCE_DATE)
 
 
 def customer_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Item spend per (order customer, English category); untranslated categories pool under NULL."""
     return churn.customer_category_spend(load(spark, folder))
 
 
 def top_k_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` categories with the largest item spend; the NULL pool can rank."""
     return churn.top_k_categories(load(spark, folder), TOP_K)
 
 
 def top_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer with items in a known product: a zero-filled spend column per top category."""
     return churn.top_category_spend(load(spark, folder), TOP_K)
 
 
 def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the preferred row per ``review_id``."""
     return reviews.dedupe_reviews(load(spark, folder).reviews_raw)
 
 
@@ -162,30 +194,37 @@ def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean non-NULL latitude and longitude per zip over the customer-zip points."""
     return geo.zip_centroids(load(spark, folder))
 
 
 def customers_geo_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer at its zip centroid; unknown zips (or NULL centroid values) give 0."""
     return geo.customers_geo_location(load(spark, folder))
 
 
 def orders_geo_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order of an existing customer at the customer's zip centroid, (0, 0) when unknown."""
     return geo.orders_geo_location(load(spark, folder))
 
 
 def zip_order_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and mean location per customer zip, over points with zip and coordinates."""
     return geo.zip_order_density(geo.orders_geo_location(load(spark, folder)))
 
 
 def order_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per square cell and intensity relative to the busiest cell."""
     return geo.order_density_grid(geo.orders_geo_location(load(spark, folder)), GRID_CELL_DEG)
 
 
 def order_point_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count, centroid and a single-order label per cell of each zoom level."""
     return geo.order_point_clusters(geo.orders_geo_location(load(spark, folder)), CLUSTER_ZOOMS)
 
 
 def geolocation_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zip prefix: points, exact repeats, points outside the box, customer use and city spellings."""
     return geo.geolocation_quality(load(spark, folder))
 
 
@@ -193,54 +232,67 @@ def geolocation_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine base-table totals that the KPI checks reconcile against."""
     return quality.control_totals(load(spark, folder))
 
 
 def curated_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight totals that the curated feature tables reconcile against."""
     return quality.curated_control_totals(load(spark, folder))
 
 
 def validate_query_results(spark: SparkSession, folder: str) -> DataFrame:
+    """One report row per rule of each named KPI result: query, check, observed, expected, passed."""
     return quality.validate_query_results(load(spark, folder))
 
 
 def validate_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Column lists, control totals, identities, ranges and outlier budgets of the feature tables."""
     return quality.validate_curated_tables(load(spark, folder))
 
 
 def validate_churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Signs, spend bound, order-value identity, state format, labels and NULLs of the churn features."""
     return quality.validate_churn_features(load(spark, folder), REFERENCE_DATE)
 
 
 def freight_ratio_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of the freight ratio."""
     return reports.freight_ratio_profile(load(spark, folder))
 
 
 def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose references lead nowhere and entities lacking children, one row per rule."""
     return reports.orphan_rows_report(load(spark, folder))
 
 
 def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments differ from their item prices plus freight (NULL amounts count 0)."""
     return reports.order_payment_reconciliation(load(spark, folder))
 
 
 def late_delivery_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, orders delivered after the estimate, late share and mean delivery days per state."""
     return reports.late_delivery_rate_by_state(load(spark, folder))
 
 
 def review_score_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, mean score and share of low (1-2) scores per category of the reviewed orders."""
     return reports.review_score_by_category(load(spark, folder))
 
 
 def approx_customers_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct customer ids per state (relative deviation ``rsd``)."""
     return reports.approx_customers_per_state(load(spark, folder))
 
 
 def approx_freight_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and approximate quartiles and 90th percentile of the freight ratio."""
     return reports.approx_freight_ratio_quantiles(load(spark, folder))
 
 
 def approx_delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact order count and approximate median and 90th percentile delivery days per state."""
     return reports.approx_delivery_days_by_state(load(spark, folder))
 
 
@@ -248,18 +300,22 @@ def approx_delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame
 
 
 def churn_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_id, churned, split."""
     return train.churn_train_test_split(load(spark, folder), REFERENCE_DATE)
 
 
 def delivery_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Unflagged orders with nine zero-filled features and the ``late_delivery`` label."""
     return prepare.delivery_training_set(orders.orders_curated(load(spark, folder)))
 
 
 def one_hot_state_features(spark: SparkSession, folder: str) -> DataFrame:
+    """customer_state as indicators learned from the training rows (unseen states give zeros)."""
     return train.one_hot_state_features(load(spark, folder), REFERENCE_DATE)
 
 
 def validate_churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """No NULL/NaN features, 0/1 labels with both classes, row count and width of the scaled train rows."""
     return train.validate_churn_training_set(load(spark, folder), REFERENCE_DATE)
 
 
@@ -327,56 +383,70 @@ def revenue_kpi_from_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per purchase month, kept current as order files arrive (late rows count in their month)."""
     return results.stream_orders_per_month(spark, folder, run_folder(spark, "streams"))
 
 
 def stream_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue per customer state from streamed item lines joined to the current orders and customers."""
     return results.stream_revenue_by_state(spark, folder, folder, run_folder(spark, "streams"))
 
 
 def stream_payments_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows per payment type (repeats included), kept current as payment files arrive."""
     return results.stream_payments_distribution(spark, folder, run_folder(spark, "streams"))
 
 
 def stream_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """One review per review_id, replaced whenever a preferred row for the id arrives."""
     return results.stream_reviews_upsert(spark, folder, run_folder(spark, "streams"))
 
 
 def stream_orders_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The order feature table kept current while orders, items and payments arrive in any interleaving."""
     return results.stream_orders_curated_upsert(spark, folder, run_folder(spark, "streams"))
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: item revenue, orders, delivered and late orders, late share and mean review score."""
     return reports.seller_scorecard(load(spark, folder))
 
 
 def repeat_purchase_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-purchase month: persons, persons ordering again within ``days`` days, and their share."""
     return reports.repeat_purchase_by_cohort(load(spark, folder))
 
 
 def freight_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines, freight and freight-to-price ratio per band of seller-to-customer distance."""
     return reports.freight_by_distance_band(load(spark, folder))
 
 
 def review_response_hours_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review score and creation month: reviews, answered reviews and mean hours to the answer."""
     return reports.review_response_hours_by_score(load(spark, folder))
 
 
 def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue, lines, orders and mean delivery days per (seller state, customer state) pair."""
     return reports.seller_customer_state_flows(load(spark, folder))
 
 
 def payment_installment_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: paid orders, their shares by instalment plan, and the mean instalment value."""
     return reports.payment_installment_mix_by_state(load(spark, folder))
 
 
 def category_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category and purchase month: delivered orders and the share delivered after the estimate."""
     return reports.category_delivery_delay(load(spark, folder))
 
 
 def lifetime_value_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-purchase month: persons and mean item revenue per person within each horizon."""
     return reports.lifetime_value_by_cohort(load(spark, folder))
 
 
 def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and review month: reviews of orders holding the seller's items, and their mean score."""
     return reports.seller_review_trend(load(spark, folder))
