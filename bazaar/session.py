@@ -58,20 +58,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
     When neither is set and the session is local, a new temporary folder is
-    made and registered; on a cluster a missing setting is an error, since
+    made for the session's checkpoints; on a cluster a missing setting is an error, since
     a machine-local folder is not visible to the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="bazaar-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="bazaar-checkpoints-"))
+    return configured or context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
