@@ -142,13 +142,13 @@ def ratio_identity(value: str, num: str, den: str, tol: float = 1e-6, name: str
 
 def pattern(column: str, regex: str, name: str | None = None) -> Rule:
     """Values fully matching ``regex``; NULL counts as invalid."""
-    ok = F.coalesce(F.col(column).rlike(regex), F.lit(False))
+    ok = F.coalesce(F.col(column).rlike(rf"\A(?:{regex})\z"), F.lit(False))
     return Rule(name or f"pattern_{column}", F.count_if(~ok), 0)
 
 
 def pattern_offenders(df: DataFrame, column: str, regex: str) -> DataFrame:
     """Distinct values of ``column`` that do not fully match ``regex`` (NULL included)."""
-    ok = F.coalesce(F.col(column).rlike(regex), F.lit(False))
+    ok = F.coalesce(F.col(column).rlike(rf"\A(?:{regex})\z"), F.lit(False))
     return df.where(~ok).select(column).distinct()
 
 

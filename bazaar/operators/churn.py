@@ -89,7 +89,7 @@ def customer_rfm(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     # Midnight of the reference date as a wall-clock value; a string cast
     # involves no time zone (a Python datetime literal would).
     ref = F.lit(f"{as_of_date(as_of).isoformat()} 00:00:00").cast("timestamp_ntz")
-    lines = t.items.select("order_id", "product_id", "price").join(
+    lines = t.lines("order_id", "product_id", "price").join(
         t.orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id"
     )
     per_product = lines.groupBy("customer_id", "product_id").agg(
@@ -131,7 +131,7 @@ def churn_features(t: Tables, as_of: dt.date | str | None = None, days: int = 90
 def customer_category_spend(t: Tables) -> DataFrame:
     """Item spend per (order customer, English category); untranslated categories pool under NULL."""
     per_product = (
-        t.items.select("order_id", "product_id", "price")
+        t.lines("order_id", "product_id", "price")
         .join(t.orders.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "product_id")
         .agg(F.sum("price").alias("spent"))

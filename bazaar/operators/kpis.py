@@ -1,7 +1,7 @@
 """KPI and reporting queries over the marketplace tables.
 
 Every function takes a :class:`bazaar.tables.Tables` bundle and returns a
-lazy DataFrame.  Order lines are always the de-duplicated ``t.items``
+lazy DataFrame.  Order lines are always de-duplicated (``t.lines``)
 (one per ``(order_id, order_item_id)``).
 
 Plan shape: item lines are aggregated to the order grain (map-side
@@ -32,7 +32,7 @@ ITEMS_SQL = "(SELECT DISTINCT * FROM order_items)"
 
 def _order_item_totals(t: Tables) -> DataFrame:
     """Per order with lines: price sum and line count, on the items' order_id partitioning."""
-    return t.items.groupBy("order_id").agg(
+    return t.lines("order_id", "price").groupBy("order_id").agg(
         F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("lines")
     )
 
@@ -98,7 +98,7 @@ FROM customers GROUP BY customer_state ORDER BY num_customers DESC
 
 
 def _orders_with_items(t: Tables) -> DataFrame:
-    return t.orders.join(keys_of(t.items, "order_id"), "order_id", "left_semi")
+    return t.orders.join(keys_of(t.items_raw, "order_id"), "order_id", "left_semi")
 
 
 def customers_who_order_per_state(t: Tables) -> DataFrame:
@@ -141,7 +141,7 @@ def customers_no_orders(t: Tables) -> DataFrame:
     """
     ids = t.customers.select("customer_id")
     no_order = ids.join(keys_of(t.orders, "customer_id"), "customer_id", "left_anti")
-    empty_orders = t.orders.join(keys_of(t.items, "order_id"), "order_id", "left_anti")
+    empty_orders = t.orders.join(keys_of(t.items_raw, "order_id"), "order_id", "left_anti")
     with_empty = ids.join(keys_of(empty_orders, "customer_id"), "customer_id", "left_semi")
     return no_order.unionByName(with_empty).distinct()
 
@@ -239,7 +239,7 @@ def products_orders_per(t: Tables) -> DataFrame:
     Lines are counted per product before the join, so a hot product is
     reduced by the map-side partial aggregation instead of skewing a join.
     """
-    lines = t.items.groupBy("product_id").agg(F.count(F.lit(1)).alias("num_orders"))
+    lines = t.lines("product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("num_orders"))
     return (
         lines.join(keys_of(t.products, "product_id"), "product_id", "left_semi")
         .orderBy(F.desc("num_orders"))
@@ -255,7 +255,7 @@ GROUP BY p.product_id ORDER BY num_orders DESC
 
 def products_top_categories(t: Tables) -> DataFrame:
     """Item sales per category (English, else original, else 'Unknown'), unsold ones at 0."""
-    sales = t.items.groupBy("product_id").agg(F.sum("price").alias("sales"))
+    sales = t.lines("product_id", "price").groupBy("product_id").agg(F.sum("price").alias("sales"))
     return (
         categorized_products(t)
         .join(sales, "product_id", "left")
@@ -280,7 +280,7 @@ GROUP BY 1 ORDER BY total_sales DESC
 
 def revenue_total(t: Tables) -> DataFrame:
     """Sum of item prices, freight excluded; NULL when no item has a price."""
-    return t.items.agg(F.sum("price").cast(MONEY_SUM).alias("total_revenue"))
+    return t.lines("price").agg(F.sum("price").cast(MONEY_SUM).alias("total_revenue"))
 
 
 REVENUE_TOTAL_SQL = f"SELECT sum(price) AS total_revenue FROM {ITEMS_SQL}"
@@ -398,7 +398,7 @@ def category_sales_by_month(t: Tables) -> DataFrame:
     """Item sales and line counts per (category, purchase month); items need an existing order."""
     orders = t.orders.select("order_id", month_start("order_purchase_timestamp").alias("month"))
     per_product = (
-        t.items.join(orders, "order_id")
+        t.lines("order_id", "product_id", "price").join(orders, "order_id")
         .groupBy("product_id", "month")
         .agg(F.sum("price").alias("sales"), F.count(F.lit(1)).alias("lines"))
     )

@@ -30,7 +30,7 @@ def freight_ratio_values(t: Tables) -> DataFrame:
     per-order item sums of the orders that exist, without the payment side
     of the feature table.
     """
-    sums = t.items.groupBy("order_id").agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+    sums = t.lines("order_id", "price", "freight_value").groupBy("order_id").agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
     ratio = F.try_divide(F.col("f").cast("double"), F.nullif(F.col("p"), F.lit(0)).cast("double"))
     return (
         sums.join(keys_of(t.orders, "order_id"), "order_id", "left_semi")
@@ -67,13 +67,13 @@ def orphan_rows_report(t: Tables) -> DataFrame:
         return df.select(key).join(r, key, "left_anti")
 
     rules = {
-        "items_without_order": missing(t.items, "order_id", orders, "order_id"),
-        "items_without_product": missing(t.items, "product_id", t.products, "product_id"),
-        "items_without_seller": missing(t.items, "seller_id", t.sellers, "seller_id"),
+        "items_without_order": missing(t.lines("order_id"), "order_id", orders, "order_id"),
+        "items_without_product": missing(t.lines("product_id"), "product_id", t.products, "product_id"),
+        "items_without_seller": missing(t.lines("seller_id"), "seller_id", t.sellers, "seller_id"),
         "payments_without_order": missing(t.payments, "order_id", orders, "order_id"),
         "reviews_without_order": missing(t.reviews_raw, "order_id", orders, "order_id"),
         "orders_without_customer": missing(t.orders, "customer_id", t.customers, "customer_id"),
-        "orders_without_items": missing(orders, "order_id", t.items, "order_id"),
+        "orders_without_items": missing(orders, "order_id", t.items_raw, "order_id"),
         "orders_without_payments": missing(orders, "order_id", t.payments, "order_id"),
         "orders_without_reviews": missing(orders, "order_id", t.reviews_raw, "order_id"),
         "customers_without_orders": missing(t.customers, "customer_id", t.orders, "customer_id"),
@@ -119,7 +119,7 @@ UNION ALL SELECT 'untranslated_categories', count(DISTINCT product_category_name
 
 def order_payment_reconciliation(t: Tables) -> DataFrame:
     """Orders whose payments differ from their item prices plus freight (NULL amounts count 0)."""
-    items = t.items.groupBy("order_id").agg(
+    items = t.lines("order_id", "price", "freight_value").groupBy("order_id").agg(
         F.sum(F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))).alias("it")
     )
     pays = t.payments.groupBy("order_id").agg(
@@ -205,7 +205,7 @@ def review_score_by_category(t: Tables) -> DataFrame:
     """
     cats = categorized_products(t).select("product_id", "category")
     order_cats = (
-        t.items.select("order_id", "product_id")
+        t.lines("order_id", "product_id")
         .join(cats, "product_id", "left")
         .select("order_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
         .distinct()
@@ -312,7 +312,7 @@ def seller_scorecard(t: Tables) -> DataFrame:
         F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_cnt")
     )
     per_order = (
-        t.items.groupBy("seller_id", "order_id")
+        t.lines("order_id", "seller_id", "price").groupBy("seller_id", "order_id")
         .agg(F.sum("price").alias("revenue"))
         .join(orders, "order_id", "left")
         .join(reviews, "order_id", "left")
@@ -452,7 +452,7 @@ def freight_by_distance_band(t: Tables, band_km: float = 100.0) -> DataFrame:
         "seller_zip_code_prefix",
     )
     lines = (
-        t.items.select("order_id", "seller_id", "price", "freight_value")
+        t.lines("order_id", "seller_id", "price", "freight_value")
         .join(t.orders.select("order_id", "customer_id"), "order_id")
         .join(cust.select("customer_id", "c_lat", "c_lng"), "customer_id")
         .join(sell.select("seller_id", "s_lat", "s_lng"), "seller_id")
@@ -542,7 +542,7 @@ def seller_customer_state_flows(t: Tables) -> DataFrame:
     days_us = micros_between("order_purchase_timestamp", "order_delivered_customer_date")
     orders = t.orders.select("order_id", "customer_id", days_us.alias("delivery_us"))
     per_pair_order = (
-        t.items.select("order_id", "seller_id", "price")
+        t.lines("order_id", "seller_id", "price")
         .join(orders, "order_id")
         .join(t.customers.select("customer_id", F.col("customer_state")), "customer_id")
         .join(t.sellers.select("seller_id", F.col("seller_state")), "seller_id")
@@ -649,7 +649,7 @@ def category_delivery_delay(t: Tables) -> DataFrame:
     """
     cats = categorized_products(t).select("product_id", "category")
     order_cats = (
-        t.items.select("order_id", "product_id")
+        t.lines("order_id", "product_id")
         .join(cats, "product_id", "left")
         .select("order_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
         .distinct()
@@ -698,7 +698,7 @@ def lifetime_value_by_cohort(t: Tables, horizons: tuple[int, ...] = (30, 90, 180
         .where(F.col("customer_unique_id").isNotNull())
     )
     first = po.groupBy("customer_unique_id").agg(F.min(ts).alias("first_ts"))
-    revenue = t.items.groupBy("order_id").agg(F.sum("price").alias("revenue"))
+    revenue = t.lines("order_id", "price").groupBy("order_id").agg(F.sum("price").alias("revenue"))
     gap = micros_between("first_ts", "order_purchase_timestamp")
     per_person = (
         po.join(first, "customer_unique_id")
@@ -751,7 +751,7 @@ def seller_review_trend(t: Tables) -> DataFrame:
     Reviews are one per review_id; a review counts once per seller of its
     order.  The month is the review's creation month.
     """
-    sellers_of_orders = t.items.select("order_id", "seller_id").distinct()
+    sellers_of_orders = t.lines("order_id", "seller_id").distinct()
     reviews = t.reviews.select("order_id", "review_score", month_start("review_creation_date").alias("month"))
     return (
         reviews.join(sellers_of_orders, "order_id")

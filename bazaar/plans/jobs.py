@@ -319,28 +319,28 @@ def validate_churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return train.validate_churn_training_set(load(spark, folder), REFERENCE_DATE)
 
 
-def train_churn_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+def train_churn_logistic_regression(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Trains, saves and reports the churn logistic regression in a new model folder."""
-    root = run_folder(spark, "models")
+    root = root or run_folder(spark, "models")
     return train.train_churn_logistic_regression(load(spark, folder), root, REFERENCE_DATE)
 
 
-def train_churn_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+def train_churn_random_forest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Trains, saves and reports the 200-tree churn forest in a new model folder."""
-    root = run_folder(spark, "models")
+    root = root or run_folder(spark, "models")
     return train.train_churn_random_forest(load(spark, folder), root, REFERENCE_DATE)
 
 
-def train_delivery_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+def train_delivery_boosted_trees(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Trains and reports the 300-tree delivery model in a new model folder."""
-    root = run_folder(spark, "models")
+    root = root or run_folder(spark, "models")
     return train.train_delivery_boosted_trees(load(spark, folder), root)
 
 
-def score_churn_customers(spark: SparkSession, folder: str) -> DataFrame:
+def score_churn_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Trains the churn logistic regression into a new model folder, then scores with the newest saved model."""
     t = load(spark, folder)
-    root = run_folder(spark, "models")
+    root = root or run_folder(spark, "models")
     train.train_churn_logistic_regression(t, root, REFERENCE_DATE)
     return train.score_churn_customers(t, root, REFERENCE_DATE)
 
@@ -359,19 +359,19 @@ def load_geolocation_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load_geolocation_filtered(spark, t.geolocation, t.customers, run_folder(spark, "warehouse"))
 
 
-def export_all_results(spark: SparkSession, folder: str) -> DataFrame:
+def export_all_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publishes every named result under a new export folder; returns the manifest."""
-    return publish.export_all(load(spark, folder), run_folder(spark, "exports"), catalog.PUBLISHED)
+    return publish.export_all(load(spark, folder), root or run_folder(spark, "exports"), catalog.PUBLISHED)
 
 
-def export_new_results(spark: SparkSession, folder: str) -> DataFrame:
+def export_new_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publishes the named results missing under a new export folder (all of them); returns the manifest."""
-    return publish.export_new(load(spark, folder), run_folder(spark, "exports"), catalog.PUBLISHED)
+    return publish.export_new(load(spark, folder), root or run_folder(spark, "exports"), catalog.PUBLISHED)
 
 
-def revenue_kpi_from_export(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_kpi_from_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publishes revenue_by_state, reads it back with its schema and sums it."""
-    root = run_folder(spark, "exports")
+    root = root or run_folder(spark, "exports")
     publish.export_all(load(spark, folder), root, catalog.PUBLISHED, ["revenue_by_state"])
     return publish.revenue_kpi_from_export(spark, root)
 
@@ -382,29 +382,29 @@ def revenue_kpi_from_export(spark: SparkSession, folder: str) -> DataFrame:
 # checkpoint folder.
 
 
-def stream_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+def stream_orders_per_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Orders per purchase month, kept current as order files arrive (late rows count in their month)."""
-    return results.stream_orders_per_month(spark, folder, run_folder(spark, "streams"))
+    return results.stream_orders_per_month(spark, folder, root or run_folder(spark, "streams"))
 
 
-def stream_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_revenue_by_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Item revenue per customer state from streamed item lines joined to the current orders and customers."""
-    return results.stream_revenue_by_state(spark, folder, folder, run_folder(spark, "streams"))
+    return results.stream_revenue_by_state(spark, folder, folder, root or run_folder(spark, "streams"))
 
 
-def stream_payments_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payments_distribution(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Payment rows per payment type (repeats included), kept current as payment files arrive."""
-    return results.stream_payments_distribution(spark, folder, run_folder(spark, "streams"))
+    return results.stream_payments_distribution(spark, folder, root or run_folder(spark, "streams"))
 
 
-def stream_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reviews_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One review per review_id, replaced whenever a preferred row for the id arrives."""
-    return results.stream_reviews_upsert(spark, folder, run_folder(spark, "streams"))
+    return results.stream_reviews_upsert(spark, folder, root or run_folder(spark, "streams"))
 
 
-def stream_orders_curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_orders_curated_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The order feature table kept current while orders, items and payments arrive in any interleaving."""
-    return results.stream_orders_curated_upsert(spark, folder, run_folder(spark, "streams"))
+    return results.stream_orders_curated_upsert(spark, folder, root or run_folder(spark, "streams"))
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:

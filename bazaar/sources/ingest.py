@@ -2,7 +2,7 @@
 
 Raw input is Parquet or headered CSV.  CSV is read with the declared
 schema (never inferred), ``FAILFAST`` so a value that does not fit its type
-fails the load, and ``multiLine`` with ``"`` escapes so free-text reviews
+fails the load (as do column names in another order), and ``multiLine`` with ``"`` escapes so free-text reviews
 with quotes, commas and CR LF line breaks survive.  A multi-line CSV file
 cannot be split across tasks, so it is converted once and everything
 downstream reads the written Parquet tables.
@@ -25,7 +25,7 @@ from bazaar import schemas
 from bazaar.operators.geo import filter_geolocation
 from bazaar.operators.reviews import dedupe_reviews
 from bazaar.session import join_path
-from bazaar.tables import dedupe_items
+from bazaar.tables import dedupe_items, read_declared
 
 INGEST_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint"
 
@@ -35,6 +35,7 @@ def ingest_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     return (
         spark.read.schema(schemas.TABLES[table])
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
@@ -45,7 +46,7 @@ def ingest_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
 def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> DataFrame:
     """A raw table from ``source``: ``source/<table>.parquet`` or ``source/<table>.csv``."""
     if fmt == "parquet":
-        return spark.read.schema(schemas.TABLES[table]).parquet(os.path.join(source, f"{table}.parquet"))
+        return read_declared(spark, os.path.join(source, f"{table}.parquet"), schemas.TABLES[table])
     if fmt == "csv":
         return ingest_csv(spark, table, os.path.join(source, f"{table}.csv"))
     raise ValueError(f"unknown raw format {fmt!r}")

@@ -16,6 +16,7 @@ result means overwriting its previous version.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,14 @@ from bazaar.session import join_path
 from bazaar.sources.files import exists
 from bazaar.tables import Tables
 
+log = logging.getLogger(__name__)
+
+# Text keeps its padding, and wall-clock times their microseconds.
+CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 MANIFEST_SCHEMA = "name string, status string, rows bigint"
 REVENUE_BY_STATE_SCHEMA = "state string, total_revenue decimal(28,2)"
 
@@ -43,7 +52,7 @@ def export_csv(df: DataFrame, root: str, name: str) -> int:
     """Write ``df`` to ``root/name`` as headered CSV, overwriting; returns the rows written."""
     seen = Observation(f"publish_{name}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("header", True).csv(join_path(root, name))
+    observed.write.mode("overwrite").options(header=True, **CSV_OPTIONS).csv(join_path(root, name))
     return int(seen.get["rows"])
 
 
@@ -69,6 +78,7 @@ def _publish(
             rows = export_csv(results[name](t), root, name)
             manifest.append((name, "written", rows))
         except Exception:  # a failing result is recorded and the batch goes on
+            log.exception("publishing %s failed", name)
             manifest.append((name, "failed", None))
             failed.append(name)
     frame = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
@@ -95,7 +105,7 @@ def load_result(spark: SparkSession, root: str, name: str, schema: str, missing_
         if missing_ok:
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"no published result {name!r} under {root}")
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(join_path(root, name))
+    return spark.read.schema(schema).options(header=True, mode="FAILFAST", **CSV_OPTIONS).csv(join_path(root, name))
 
 
 def revenue_kpi(published: DataFrame) -> DataFrame:

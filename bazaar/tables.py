@@ -15,10 +15,19 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bazaar import schemas
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files with their declared schema; a column that they lack is an error, not NULL."""
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one base table from ``folder`` with its declared schema.
 
@@ -28,9 +37,9 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     """
     schema = schemas.TABLES[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(os.path.join(folder, f"{name}.parquet"))
+        return read_declared(spark, os.path.join(folder, f"{name}.parquet"), schema)
     if fmt == "table":
-        return spark.read.schema(schema).parquet(os.path.join(folder, name))
+        return read_declared(spark, os.path.join(folder, name), schema)
     raise ValueError(f"unknown table format {fmt!r}")
 
 
@@ -120,6 +129,16 @@ class Tables:
             self._cache["items"] = dedupe_items(self.items_raw)
         return self._cache["items"]
 
+    def lines(self, *columns: str) -> DataFrame:
+        """``columns`` of every order line, copies counted once.
+
+        Only these columns and the key are read.  Lines are shuffled once, by order, so that
+        grouping or joining them by order needs no further shuffle.
+        """
+        key = ["order_id", "order_item_id"]
+        wanted = self.items_raw.select(*key, *[c for c in columns if c not in key])
+        return wanted.repartition("order_id").distinct().select(*columns)
+
     @property
     def reviews(self) -> DataFrame:
         if "reviews" not in self._cache:

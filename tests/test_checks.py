@@ -33,7 +33,7 @@ def test_range_budget_edges(frame, budget, passes):
 
 
 def test_pattern_allowed_nulls_and_classes(frame):
-    got = report(frame, [C.pattern("state", "^[A-Z]{2}$"), C.allowed_values("label", [0, 1]),
+    got = report(frame, [C.pattern("state", "[A-Z]{2}"), C.allowed_values("label", [0, 1]),
                          C.null_cells(frame), C.class_count("label", 2), C.negatives("x")])
     assert got["pattern_state"]["observed"] == 6.0  # five lower-case values and one NULL
     assert got["allowed_label"]["observed"] == 1.0
