@@ -38,6 +38,8 @@ def chosen(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         return F.transform(starts(hashed, gram), lambda i: F.shiftleft(number(i), 32).bitwiseOR(F.lit(LAST) - i))
 
     def least(numbers: Column) -> Column:
+        if window == 1:
+            return numbers
         return F.transform(starts(numbers, window), lambda i: F.least(*[F.get(numbers, i + k) for k in range(window)]))
 
     found = _let(_let(F.transform(words, lambda word: F.xxhash64(word)), grams), least)
