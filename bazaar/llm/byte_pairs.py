@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.packing import PATTERN, read_ranks
-from bazaar.llm.shared import steps
+from bazaar.llm.shared import bounded, steps
 
 # Stretches of text whose ids a task remembers; it forgets them all when there are more.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 # Bytes of text whose new pieces are encoded together: each query has a fixed cost.
-TOGETHER = 8 << 20
+TOGETHER = 4 << 20
 
 # Tables: bytes (piece, pos, token) with a row per byte, and merges (a, b, merged), where a lower
 # merged id is a better rank.  best holds a piece's lowest rank and its leftmost position in one number.
@@ -164,4 +164,4 @@ def encode_and_decode(documents: DataFrame, vocabulary: str, id: str = "doc_id",
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, ids binary, decoded binary"
-    return texts.mapInArrow(_coded(vocabulary), shape).withColumnRenamed("id", id)
+    return bounded(texts).mapInArrow(_coded(vocabulary), shape).withColumnRenamed("id", id)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.shared import keep_rows, sample, steps, text_bytes
+from bazaar.llm.shared import bounded, keep_rows, sample, steps, text_bytes
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -144,7 +144,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_languages(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = TRAINING_ROWS) -> Network | None:
     """A network trained on about ``rows`` rows with a text and a label; None without any."""
     texts = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text <> '' AND label IS NOT NULL")
-    found = sample(texts, "text", rows).mapInArrow(_examples, "label string, cut binary").collect()
+    found = sample(bounded(texts), "text", rows).mapInArrow(_examples, "label string, cut binary").collect()
     if not found:
         return None
     return train(np.frombuffer(b"".join(row.cut for row in found), np.uint8).reshape(-1, WINDOW), [row.label for row in found])
@@ -175,7 +175,7 @@ def predict_languages(documents: DataFrame, network: Network | None, id: str = "
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), lettered.alias("lettered"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, lang_pred string, score double"
-    return texts.mapInArrow(_predicted(network), shape).withColumnRenamed("id", id)
+    return bounded(texts).mapInArrow(_predicted(network), shape).withColumnRenamed("id", id)
 
 
 def keep_known_languages(documents: DataFrame, network: Network | None, text: str = "text", least: float = KNOWN) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.shared import components, runs, saved, steps, text_bytes
+from bazaar.llm.shared import bounded, components, runs, saved, steps, text_bytes
 
 # Coordinates in a band, and the chance at most that a pair at the limit shares no band.
 BAND = 6
@@ -153,10 +153,10 @@ def _bucket_links(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: list[tuple[int, int]] = []
-        key, ids, marks, labels = None, [], np.zeros((MARKED, 2), np.int64), np.zeros(MARKED, np.int64)
+        key, ids, marks, labels = None, [], np.zeros((MARKED, 2), np.uint64), np.zeros(MARKED, np.int64)
         for batch in batches:
             keys, members = batch.column("key").to_numpy(), batch.column("id").to_numpy()
-            left, right = batch.column("left").to_numpy(), batch.column("right").to_numpy()
+            left, right = (batch.column(name).to_numpy().view(np.uint64) for name in ("left", "right"))
             alone = np.ones(len(keys), bool)
             alone[1:] &= keys[1:] != keys[:-1]
             alone[:-1] &= keys[1:] != keys[:-1]
@@ -242,7 +242,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     """
     texts = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     shape = "id long, n_shingles long, digest binary, bands array<long>, marks array<long>"
-    sketched = saved(texts.mapInArrow(_sketched(words, bands(percent)), shape), "sketches")
+    sketched = saved(bounded(texts).mapInArrow(_sketched(words, bands(percent)), shape), "sketches")
     first = saved(sketched.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "classes")
     members = sketched.select("id", "n_shingles", "digest").join(first, "digest", "left")
     members = saved(members.select("id", "n_shingles", F.coalesce("first", "id").alias("first")), "members")
@@ -258,7 +258,8 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     clusters = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     clusters = clusters.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     unit = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
-    units = clusters.select("id", unit.alias("unit")).join(texts, "id")
+    # Ids in clusters grow with the corpus, so this join never broadcasts them.
+    units = clusters.select("id", unit.alias("unit")).hint("merge").join(texts, "id")
     links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_verified(words, percent), "a long, b long")
 
     found = components(links, "near-copies").select(F.col("id").alias("first"), "component")

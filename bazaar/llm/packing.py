@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.shared import steps
+from bazaar.llm.shared import bounded, steps
 
 # What a cut costs, in tokens of padding, at a sentence's end and inside a sentence.
 SENTENCE_PENALTY = 1
@@ -160,4 +160,4 @@ def pack(documents: DataFrame, vocabulary: str, id: str = "doc_id", text: str =
     """
     texts = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     shape = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return texts.mapInArrow(_packed(vocabulary, length, end_id, 40), shape).withColumnRenamed("id", id)
+    return bounded(texts).mapInArrow(_packed(vocabulary, length, end_id, 40), shape).withColumnRenamed("id", id)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.secrets import SPAN_LIST, SPANS
-from bazaar.llm.shared import sample, steps
+from bazaar.llm.shared import bounded, sample, steps
 
 KINDS = ("email", "ip", "card", "phone")
 # Rows (about) whose mentions the field is fitted to, and mentions at most.
@@ -240,7 +240,7 @@ def fit_field(documents: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS)
     """A field fitted to the mentions in a sample of about ``rows`` documents."""
     texts = sample(documents.select(F.col(text).alias("text")), "text", rows)
     shape = "features array<string>, label long, near array<long>, far array<long>"
-    return Field().fit([tuple(row) for row in texts.mapInArrow(_examples, shape).limit(SAMPLE_MENTIONS).collect()])
+    return Field().fit([tuple(row) for row in bounded(texts).mapInArrow(_examples, shape).limit(SAMPLE_MENTIONS).collect()])
 
 
 def find_personal_data(documents: DataFrame, field: Field | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -254,7 +254,7 @@ def find_personal_data(documents: DataFrame, field: Field | None = None, id: str
     field = field or fit_field(documents, text)
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, spans {FOUND}"
-    return texts.mapInArrow(_found(field), shape).withColumnRenamed("id", id)
+    return bounded(texts).mapInArrow(_found(field), shape).withColumnRenamed("id", id)
 
 
 def _masked(field: Field, text: str):
@@ -289,4 +289,4 @@ def mask_personal_data(documents: DataFrame, field: Field | None = None, text: s
     All rows and other columns stay as they are.
     """
     field = field or fit_field(documents, text)
-    return documents.mapInArrow(_masked(field, text), documents.schema)
+    return bounded(documents).mapInArrow(_masked(field, text), documents.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.near_duplicates import word_hashes
-from bazaar.llm.shared import keep_rows, sample, steps, text_bytes
+from bazaar.llm.shared import bounded, keep_rows, sample, steps, text_bytes
 
 # Documents (about) that the scorer is trained on, and its number of features.
 TRAINING_ROWS = 6_000
@@ -175,11 +175,11 @@ def train_scorer(documents: DataFrame, text: str = "text", rows: int = TRAINING_
     possible patterns are gathered; the weights come from a sample of about ``rows`` texts.
     """
     texts = documents.select(F.col(text).alias("text")).where(F.col(text).rlike(r"\S"))
-    counted = texts.mapInArrow(_voted, "votes array<long>, n long").groupBy("votes").agg(F.sum("n")).collect()
+    counted = bounded(texts).mapInArrow(_voted, "votes array<long>, n long").groupBy("votes").agg(F.sum("n")).collect()
     if not counted:
         return Scorer(np.zeros(FEATURES, np.float32), 0.0)
     table, good = accuracies(np.array([row[0] for row in counted]), np.array([row[1] for row in counted], float))
-    found = sample(texts, "text", rows).mapInArrow(_examples, "features binary, votes array<long>").collect()
+    found = sample(bounded(texts), "text", rows).mapInArrow(_examples, "features binary, votes array<long>").collect()
     x = np.frombuffer(b"".join(row[0] for row in found), np.float16).reshape(-1, FEATURES).astype(np.float32)
     return train(x, posterior(np.array([row[1] for row in found], np.int64).reshape(len(found), -1), table, good))
 
@@ -203,7 +203,7 @@ def score_quality(documents: DataFrame, scorer: Scorer | None = None, id: str =
     worded = F.coalesce(F.col(text).rlike(r"\S"), F.lit(False))
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"), worded.alias("worded"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, score double"
-    scored = texts.mapInArrow(_scored(scorer), shape).withColumnRenamed("id", id)
+    scored = bounded(texts).mapInArrow(_scored(scorer), shape).withColumnRenamed("id", id)
     return scored.withColumn("good", F.col("score") >= least)
 
 

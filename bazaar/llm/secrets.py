@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.automaton import Automaton, parse, reverse
-from bazaar.llm.shared import steps
+from bazaar.llm.shared import bounded, steps
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 SPAN_LIST = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -117,4 +117,4 @@ def find_secrets(documents: DataFrame, id: str = "doc_id", text: str = "text", r
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, spans {SPANS}"
-    return texts.mapInArrow(_scanned(rules), shape).withColumnRenamed("id", id)
+    return bounded(texts).mapInArrow(_scanned(rules), shape).withColumnRenamed("id", id)

@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 from bazaar.session import run_folder
 
 # Bytes of text that one step of numpy work takes at a time; a longer text is a step of its own.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
+
+
+# Bytes of text that Spark hands to a Python task at a time.
+BATCH_BYTES = 8 << 20
+
+
+def bounded(texts: DataFrame) -> DataFrame:
+    """``texts`` itself; its session hands them to tasks in batches of at most :data:`BATCH_BYTES`.
+
+    Spark's own limit counts rows first, and some texts are very long.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -62,7 +75,7 @@ def keep_rows(documents: DataFrame, text: str, judge, rows: int = 1 << 20) -> Da
                 part = batch.slice(start, rows)
                 yield part.filter(pa.array(accepts(part.column(text)), pa.bool_()))
 
-    return documents.mapInArrow(run, documents.schema)
+    return bounded(documents).mapInArrow(run, documents.schema)
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
