@@ -24,6 +24,10 @@ from bazaar.llm.shared import bounded, steps
 
 # Stretches of text whose ids a task remembers; it forgets them all when there are more.
 REMEMBERED = 700_000
+# Longer stretches rarely come again, so their ids aren't remembered.
+LONG_STRETCH = 100
+# From so many characters on, a piece's equal pairs are contracted together, not one in a round.
+LONG_PIECE = 500
 # Bytes of text whose new pieces are encoded together: each query has a fixed cost.
 TOGETHER = 4 << 20
 
@@ -51,6 +55,36 @@ WITH RECURSIVE state AS (
 SELECT piece, tokens FROM state WHERE NOT open
 """
 
+# The same for long pieces, where one contraction a round would take the square of their length.  A
+# round contracts all pairs of a piece's lowest rank, from left to right.  The ids are the same: no
+# contraction gives rise to a pair of a lower rank, as each token's own letters merge to that token.
+ENCODE_LONG_SQL = """
+WITH RECURSIVE state(piece, tokens, open) USING KEY (piece) AS (
+    SELECT piece, list(token ORDER BY pos), true FROM bytes GROUP BY piece
+    UNION ALL
+    (
+    WITH pairs AS (
+        SELECT piece, unnest(range(1, len(tokens) + 1)) AS pos, unnest(tokens) AS a, unnest(tokens[2:] || [NULL]) AS b
+        FROM state WHERE open
+    ), lowest AS (
+        SELECT piece, pos, merged FROM pairs JOIN merges USING (a, b)
+        QUALIFY merged = min(merged) OVER (PARTITION BY piece)
+    ), overlapping AS (
+        SELECT *, pos - row_number() OVER (PARTITION BY piece ORDER BY pos) AS run FROM lowest
+    ), contracted AS (
+        SELECT piece, pos, merged FROM overlapping
+        QUALIFY row_number() OVER (PARTITION BY piece, run ORDER BY pos) % 2 = 1
+    ), gone AS (
+        SELECT piece, pos + 1 AS pos, true AS gone FROM contracted
+    )
+    SELECT piece, list(coalesce(merged, a) ORDER BY pos) FILTER (gone IS NULL), count(merged) > 0
+    FROM pairs LEFT JOIN contracted USING (piece, pos) LEFT JOIN gone USING (piece, pos)
+    GROUP BY piece
+    )
+)
+SELECT piece, tokens FROM state
+"""
+
 # Tables: ids (row, pos, token) and vocabulary (token, letters), where a byte is the letter of that
 # code.  One thread gathers the letters in the order in which they come.
 DECODE_SQL = """
@@ -92,6 +126,23 @@ class BytePairs:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
+    def _merged(self, pieces: list[str], sql: str) -> dict[str, bytes]:
+        """Each piece's ids, by one of the recursive queries."""
+        if not pieces:
+            return {}
+        coded = [p.encode() for p in pieces]
+        sizes = np.array([len(c) for c in coded])
+        token = self.bytes[np.frombuffer(b"".join(coded), np.uint8)]
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+        pos = (np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
+        self.db.register("bytes", pa.table({"piece": piece, "pos": pos, "token": token}))
+        done = self.db.sql(sql).to_arrow_table().combine_chunks()
+        self.db.unregister("bytes")
+        ids = done.column("tokens").combine_chunks()
+        ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
+        offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+        return {pieces[piece]: flat[offsets[k] : offsets[k + 1]].tobytes() for k, piece in enumerate(done.column("piece").to_pylist())}
+
     def _learn(self, stretches: set[str]) -> None:
         """Encode the pieces of new stretches and remember each stretch's ids."""
         pieces = {s: self.split(s) for s in stretches}
@@ -103,20 +154,8 @@ class BytePairs:
                 fresh.append(piece)
             else:
                 found[piece] = np.uint32(rank).tobytes()
-        if fresh:
-            coded = [p.encode() for p in fresh]
-            sizes = np.array([len(c) for c in coded])
-            token = self.bytes[np.frombuffer(b"".join(coded), np.uint8)]
-            piece = np.repeat(np.arange(len(fresh), dtype=np.int32), sizes)
-            pos = (np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-            self.db.register("bytes", pa.table({"piece": piece, "pos": pos, "token": token}))
-            done = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
-            self.db.unregister("bytes")
-            ids = done.column("tokens").combine_chunks()
-            ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-            offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-            for k, piece in enumerate(done.column("piece").to_pylist()):
-                found[fresh[piece]] = flat[offsets[k] : offsets[k + 1]].tobytes()
+        found |= self._merged([p for p in fresh if len(p) < LONG_PIECE], ENCODE_SQL)
+        found |= self._merged([p for p in fresh if len(p) >= LONG_PIECE], ENCODE_LONG_SQL)
         for stretch, parts in pieces.items():
             self.known[stretch] = b"".join([found[p] for p in parts])
 
@@ -127,7 +166,11 @@ class BytePairs:
         cut = [stretches(text) for text in texts]
         if new := set().union(*cut) - self.known.keys():
             self._learn(new)
-        return [b"".join([self.known[s] for s in parts]) for parts in cut]
+        coded = [b"".join([self.known[s] for s in parts]) for parts in cut]
+        for stretch in new:
+            if len(stretch) > LONG_STRETCH:
+                del self.known[stretch]
+        return coded
 
     def decode(self, coded: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
