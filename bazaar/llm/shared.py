@@ -127,6 +127,11 @@ def components(links: DataFrame, job: str) -> DataFrame:
 
 
 def sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all of a smaller table."""
-    share = rows / max(df.count(), 1)
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
+    """About ``rows`` different rows of ``df``, chosen by a hash of ``key``; all of a smaller table.
+
+    Equal rows count once, so a text with any number of copies can't fill the sample.  The same
+    table gives the same rows in the same order.
+    """
+    share = rows / max(df.agg(F.approx_count_distinct(key)).first()[0], 1)
+    chosen = df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
+    return chosen.distinct().sortWithinPartitions(*df.columns)
