@@ -19,9 +19,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import MICROS_PER_DAY, flag, mean_of_sum, micros_between
+from bazaar.functions.columns import MICROS_PER_DAY, flag, mean_of_sum, micros_between, month_start
 from bazaar.operators.kpis import categorized_products
-from bazaar.tables import Tables
+from bazaar.tables import Tables, keys_of
 
 CHURN_FEATURES_COLUMNS = [
     "customer_id",
@@ -128,6 +128,33 @@ def churn_features(t: Tables, as_of: dt.date | str | None = None, days: int = 90
     )
 
 
+def customer_monthly_frequency(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Item lines per month since the first purchase, for existing customers who bought items.
+
+    ``months`` counts whole months from the first purchase with items to midnight of ``as_of``
+    (NULL without a purchase time).  Within the first month, ``frequency`` is the number of lines.
+    """
+    ref = F.lit(f"{as_of_date(as_of).isoformat()} 00:00:00").cast("timestamp_ntz")
+    lines = t.lines("order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = (
+        lines.join(t.orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id")
+        .groupBy("customer_id")
+        .agg(F.sum("n").alias("total_orders"), F.min("order_purchase_timestamp").alias("first"))
+        .join(keys_of(t.customers, "customer_id"), "customer_id", "left_semi")
+    )
+    month = lambda ts: F.year(ts) * 12 + F.month(ts)
+    within = lambda ts: micros_between(month_start(ts), ts)
+    first = F.col("first")
+    unfinished = F.when((first <= ref) & (within(first) > within(ref)), 1).when((first > ref) & (within(first) < within(ref)), -1)
+    months = month(ref) - month(first) - unfinished.otherwise(0)
+    return per_customer.withColumn("months", months.cast("int")).select(
+        "customer_id",
+        "total_orders",
+        "months",
+        F.when(F.col("months") >= 1, F.col("total_orders") / F.col("months")).otherwise(F.col("total_orders")).cast("double").alias("frequency"),
+    )
+
+
 def customer_category_spend(t: Tables) -> DataFrame:
     """Item spend per (order customer, English category); untranslated categories pool under NULL."""
     per_product = (
@@ -242,3 +269,14 @@ FROM (SELECT category, sum(category_spent) AS total_spent FROM ({CUSTOMER_CATEGO
 ORDER BY total_spent DESC, category ASC NULLS FIRST
 LIMIT 5
 """
+
+CUSTOMER_MONTHLY_FREQUENCY_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM order_items),
+b AS (
+  SELECT o.customer_id, count(*) AS total_orders,
+         datesub('month', min(o.order_purchase_timestamp), TIMESTAMP '{AS_OF_TEST}') AS months
+  FROM i JOIN market_orders o ON i.order_id = o.order_id
+  WHERE o.customer_id IN (SELECT customer_id FROM customers) GROUP BY o.customer_id)
+SELECT customer_id, total_orders, months,
+       CASE WHEN months >= 1 THEN total_orders / months ELSE total_orders END AS frequency FROM b
+"""

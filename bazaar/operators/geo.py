@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.columns import MICROS_PER_DAY, mean_of_sum, micros_between
 from bazaar.tables import Tables
 
 
@@ -245,3 +246,46 @@ SELECT d.geolocation_zip_code_prefix, sum(n) AS points, sum(n) - count(*) AS rep
 FROM d LEFT JOIN z ON d.geolocation_zip_code_prefix = z.zip
 GROUP BY 1
 """
+
+
+def zip_delivery_gap(t: Tables) -> DataFrame:
+    """Per customer zip, delivered orders and their mean days from delivery to the estimated date.
+
+    Early deliveries count as positive and late ones as negative days.  Orders are summed per
+    customer before they meet the customers table, so a customer with very many orders is one row
+    there.  Zips without a centroid are placed at (0, 0).
+    """
+    gaps = t.orders.select(
+        "customer_id", micros_between("order_delivered_customer_date", "order_estimated_delivery_date").alias("gap")
+    ).where("gap IS NOT NULL")
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("gap").cast("decimal(20,0)")).alias("total")
+    )
+    zips = t.customers.select("customer_id", "customer_zip_code_prefix").where("customer_zip_code_prefix IS NOT NULL")
+    per_zip = per_customer.join(zips, "customer_id").groupBy("customer_zip_code_prefix").agg(
+        F.sum("n").alias("order_count"),
+        (mean_of_sum(F.sum("total"), F.sum("n")) / F.lit(float(MICROS_PER_DAY))).alias("avg_days_est_vs_actual"),
+    )
+    cents = zip_centroids(t).withColumnRenamed("geolocation_zip_code_prefix", "customer_zip_code_prefix")
+    return per_zip.join(cents, "customer_zip_code_prefix", "left").select(
+        "customer_zip_code_prefix",
+        "order_count",
+        "avg_days_est_vs_actual",
+        F.coalesce("avg_lat", F.lit(0.0)).alias("lat"),
+        F.coalesce("avg_lng", F.lit(0.0)).alias("lng"),
+    )
+
+
+ZIP_DELIVERY_GAP_SQL = f"""
+WITH cents AS ({ZIP_CENTROIDS_SQL})
+SELECT c.customer_zip_code_prefix, count(*) AS order_count,
+       avg(epoch_us(o.order_estimated_delivery_date) - epoch_us(o.order_delivered_customer_date)) / 86400000000.0
+         AS avg_days_est_vs_actual,
+       coalesce(any_value(cents.avg_lat), 0) AS lat, coalesce(any_value(cents.avg_lng), 0) AS lng
+FROM market_orders o
+JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN cents ON cents.geolocation_zip_code_prefix = c.customer_zip_code_prefix
+WHERE o.order_estimated_delivery_date IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+  AND c.customer_zip_code_prefix IS NOT NULL
+GROUP BY c.customer_zip_code_prefix
+"""

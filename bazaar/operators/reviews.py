@@ -64,3 +64,55 @@ QUALIFY row_number() OVER (
            review_answer_timestamp ASC NULLS FIRST, review_score ASC NULLS FIRST,
            review_comment_title ASC NULLS FIRST, review_comment_message ASC NULLS FIRST) = 1
 """
+
+
+def review_words_by_score(reviews: DataFrame) -> DataFrame:
+    """Per word of the reviews, how many use it and how much likelier low scores use it than high ones.
+
+    Words are runs of letters and accents in the title or the message, in lower case, and count
+    once per review.  Low reviews have a score of 1 or 2, high ones 4 or 5.  ``complaint_odds`` is
+    the ratio of the odds that a low and that a high review uses the word; halves are added to all
+    four counts, so that it is defined for words which only one side uses.
+    """
+    found = F.regexp_extract_all(F.concat_ws(" ", "review_comment_title", "review_comment_message"), F.lit(r"([\p{L}\p{M}]+)"))
+    score = F.col("review_score")
+    kept = (
+        dedupe_reviews(reviews)
+        .select(score, F.array_distinct(F.transform(found, F.lower)).alias("words"))
+        .where(score.isNotNull() & (F.size("words") > 0))
+    )
+    low, high = score.between(1, 2), score.between(4, 5)
+    totals = kept.agg(F.count_if(low).alias("all_low"), F.count_if(high).alias("all_high"))
+    words = kept.select(score, F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(low).alias("low_reviews"),
+        F.count_if(high).alias("high_reviews"),
+        F.avg("review_score").alias("avg_score"),
+    )
+    odds = lambda used, total: (F.col(used) + 0.5) / (F.col(total) - F.col(used) + 0.5)
+    return words.crossJoin(F.broadcast(totals)).select(
+        "word",
+        "reviews",
+        "low_reviews",
+        "high_reviews",
+        "avg_score",
+        (odds("low_reviews", "all_low") / odds("high_reviews", "all_high")).alias("complaint_odds"),
+    )
+
+
+REVIEW_WORDS_BY_SCORE_SQL = f"""
+WITH r AS ({DEDUPE_REVIEWS_SQL}),
+kept AS (
+  SELECT review_score AS score, list_distinct(regexp_extract_all(
+           lower(concat_ws(' ', review_comment_title, review_comment_message)), '[\\p{{L}}\\p{{M}}]+')) AS words
+  FROM r WHERE review_score IS NOT NULL),
+totals AS (
+  SELECT count(*) FILTER (score <= 2) AS l, count(*) FILTER (score >= 4) AS h FROM kept WHERE len(words) > 0),
+used AS (
+  SELECT word, count(*) AS reviews, count(*) FILTER (score <= 2) AS low, count(*) FILTER (score >= 4) AS high,
+         avg(score) AS avg_score
+  FROM (SELECT score, unnest(words) AS word FROM kept) GROUP BY word)
+SELECT word, reviews, low AS low_reviews, high AS high_reviews, avg_score,
+       ((low + 0.5) / (l - low + 0.5)) / ((high + 0.5) / (h - high + 0.5)) AS complaint_odds
+FROM used, totals
+"""

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import churn, customers, geo, kpis, orders, products, quality, reports, reviews
-from bazaar.models import prepare, train
+from bazaar.operators import baskets, churn, cities, customers, geo, kpis, orders, products, quality, release, reports, reviews
+from bazaar.models import backtest, prepare, train
 from bazaar.plans import catalog
-from bazaar.sources import ingest, publish
+from bazaar.sources import ingest, monthly, publish
 from bazaar.streaming import results
 from bazaar.session import run_folder
 from bazaar.tables import Tables
@@ -450,3 +450,48 @@ def lifetime_value_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller and review month: reviews of orders holding the seller's items, and their mean score."""
     return reports.seller_review_trend(load(spark, folder))
+
+
+def zip_delivery_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders per customer zip and their mean days between delivery and estimate."""
+    return geo.zip_delivery_gap(load(spark, folder))
+
+
+def city_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per city over all tables, however its name is spelled."""
+    return cities.city_directory(load(spark, folder))
+
+
+def review_words_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the reviews, and how much likelier low scores use it than high ones."""
+    return reviews.review_words_by_score(load(spark, folder).reviews_raw)
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the five others that most of its buyers also bought."""
+    return baskets.also_bought_products(load(spark, folder), TOP_K)
+
+
+def customer_monthly_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines per month since the first purchase of every customer who bought items."""
+    return churn.customer_monthly_frequency(load(spark, folder), REFERENCE_DATE)
+
+
+def release_feature_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publishes the clean rows of the four feature tables and sets the others aside; returns the counts."""
+    return release.release_feature_tables(load(spark, folder), root or run_folder(spark, "release"), REFERENCE_DATE)
+
+
+def load_orders_by_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Brings a monthly store of orders and items up to date; returns its log of running totals."""
+    return monthly.load_orders_by_month(load(spark, folder), root or run_folder(spark, "monthly"))
+
+
+def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well churn was predictable at the start of each quarter from what was known then."""
+    return backtest.churn_backtest(load(spark, folder))
+
+
+def open_orders_late_risk(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every open order's probability of arriving after its estimated date."""
+    return train.open_orders_late_risk(load(spark, folder), root or run_folder(spark, "models"))

@@ -3,7 +3,7 @@
 import pytest
 
 import helpers
-from bazaar.operators import churn, customers, geo, kpis, orders, products, quality, reports, reviews
+from bazaar.operators import baskets, churn, cities, customers, geo, kpis, orders, products, quality, reports, reviews
 from bazaar.tables import Tables
 
 AS_OF = churn.AS_OF_TEST
@@ -43,6 +43,13 @@ def _cases():
         ("order_point_clusters", lambda t: geo.order_point_clusters(geo.orders_geo_location(t), [4, 8]),
          geo.ORDER_POINT_CLUSTERS_SQL),
         ("geolocation_quality", geo.geolocation_quality, geo.GEOLOCATION_QUALITY_SQL),
+        ("zip_delivery_gap", geo.zip_delivery_gap, geo.ZIP_DELIVERY_GAP_SQL),
+        ("city_directory", cities.city_directory, cities.CITY_DIRECTORY_SQL),
+        ("also_bought_products", baskets.also_bought_products, baskets.ALSO_BOUGHT_PRODUCTS_SQL),
+        ("customer_monthly_frequency", lambda t: churn.customer_monthly_frequency(t, AS_OF),
+         churn.CUSTOMER_MONTHLY_FREQUENCY_SQL),
+        ("review_words_by_score", lambda t: reviews.review_words_by_score(t.reviews_raw),
+         reviews.REVIEW_WORDS_BY_SCORE_SQL),
     ]
     return out
 
