@@ -118,19 +118,28 @@ def sum_rule(column: str | Column, expected, mode: str = "eq", tol: float = 0.0,
     return Rule(label, total, expected, mode, tol)
 
 
-def out_of_range(value: Column, lo=None, hi=None, max_bad: int = 0, name: str = "range") -> Rule:
-    """Values outside inclusive bounds, against a budget of ``max_bad``."""
+def _budget(name: str, bad: Column, max_bad: int, max_share: float | None) -> Rule:
+    """At most ``max_bad`` bad rows, or with ``max_share``, at most that share of all rows."""
+    if max_share is None:
+        return Rule(name, F.count_if(bad), max_bad, "le")
+    return Rule(name, F.coalesce(F.try_divide(F.count_if(bad), rows_count()), F.lit(0.0)), max_share, "le")
+
+
+def out_of_range(
+    value: Column, lo=None, hi=None, max_bad: int = 0, name: str = "range", max_share: float | None = None
+) -> Rule:
+    """Values outside inclusive bounds, against a budget of ``max_bad`` rows or of a share of the rows."""
     cond = F.lit(False)
     if lo is not None:
         cond = cond | (value < _as_col(lo))
     if hi is not None:
         cond = cond | (value > _as_col(hi))
-    return Rule(name, F.count_if(F.coalesce(cond, F.lit(False))), max_bad, "le")
+    return _budget(name, F.coalesce(cond, F.lit(False)), max_bad, max_share)
 
 
-def negatives(column: str, max_bad: int = 0, name: str | None = None) -> Rule:
+def negatives(column: str, max_bad: int = 0, name: str | None = None, max_share: float | None = None) -> Rule:
     """Count of values below zero (NULL is no violation)."""
-    return out_of_range(F.col(column), lo=0, max_bad=max_bad, name=name or f"negative_{column}")
+    return out_of_range(F.col(column), lo=0, max_bad=max_bad, name=name or f"negative_{column}", max_share=max_share)
 
 
 def ratio_identity(value: str, num: str, den: str, tol: float = 1e-6, name: str = "ratio_identity") -> Rule:

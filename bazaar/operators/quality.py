@@ -7,7 +7,7 @@ against those totals and stack the per-result reports.
 
 Some row-count rules assume every customer ordered or every product sold;
 on real data they fail, and the report says so.  Revenue reconciliations
-are two-sided where the result must hold all revenue.
+are two-sided: each result is compared with the revenue of the items that it should hold.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import checks as C
 from bazaar.functions.columns import MICROS_PER_DAY, micros_between
 from bazaar.operators import churn, customers, geo, kpis, orders, products
-from bazaar.tables import Tables
+from bazaar.tables import Tables, keys_of
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
@@ -117,6 +117,22 @@ SELECT (SELECT count(DISTINCT customer_unique_id) FROM customers) AS total_custo
 """
 
 
+def result_totals(t: Tables) -> DataFrame:
+    """The control totals, with the revenue of items whose customer and whose product exist."""
+    money = lambda name: F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias(name)
+    orders_of_customers = t.orders.join(keys_of(t.customers, "customer_id"), "customer_id", "left_semi")
+    sold = t.lines("order_id", "price").join(keys_of(orders_of_customers, "order_id"), "order_id", "left_semi")
+    # Summed per product first, so that a frequent one is a single row in the join.
+    per_product = t.lines("product_id", "price").groupBy("product_id").agg(F.sum("price").alias("price"))
+    catalogued = per_product.join(keys_of(t.products, "product_id"), "product_id", "left_semi")
+    return _one_row(control_totals(t), sold.agg(money("customer_revenue")), catalogued.agg(money("catalogue_revenue")))
+
+
+def _computed(totals: DataFrame) -> DataFrame:
+    """One-row ``totals`` as values, so that many reports don't compute them again."""
+    return totals.sparkSession.createDataFrame(totals.collect(), totals.schema)
+
+
 def _report(name: str, df: DataFrame, rules: list, totals: DataFrame) -> DataFrame:
     return C.evaluate(df, rules, totals).select(F.lit(name).alias("query"), *C.REPORT_COLUMNS)
 
@@ -171,28 +187,33 @@ def query_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
         "products_top_categories": (
             kpis.products_top_categories(t),
             [C.row_count(col("total_categories"), offset=1),
-             C.sum_rule("total_sales", revenue, "le", 1e-6)],
+             C.sum_rule("total_sales", col("catalogue_revenue"), "eq", 1e-6)],
         ),
         "revenue_total": (kpis.revenue_total(t), [C.sum_rule("total_revenue", revenue, "eq", 1e-6)]),
-        "revenue_by_customer": (kpis.revenue_by_customer(t), [C.sum_rule("total_revenue", revenue, "le", 1e-6)]),
+        "revenue_by_customer": (kpis.revenue_by_customer(t), [C.sum_rule("total_revenue", col("customer_revenue"), "eq", 1e-6)]),
         "revenue_by_state": (
             kpis.revenue_by_state(t),
-            [C.sum_rule("total_revenue", revenue, "le", 1e-6), C.distinct_count("state", col("total_states"))],
+            [C.sum_rule("total_revenue", col("customer_revenue"), "eq", 1e-6), C.distinct_count("state", col("total_states"))],
         ),
     }
 
 
 def validate_query_results(t: Tables, names: list[str] | None = None) -> DataFrame:
     """One report row per rule of each named KPI result: query, check, observed, expected, passed."""
-    totals = control_totals(t)
+    totals = _computed(result_totals(t))
     rules = query_rules(t)
     chosen = names or list(rules)
     return _stack([_report(n, rules[n][0], [C.not_empty(), *rules[n][1]], totals) for n in chosen])
 
 
-def curated_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
-    """The customer, order and product feature tables with their rules."""
+def curated_rules(t: Tables, bad_share: float | None = None) -> dict[str, tuple[DataFrame, list]]:
+    """The customer, order and product feature tables with their rules.
+
+    Outlier budgets are fixed numbers of rows, made for about 100,000 orders.  With ``bad_share``,
+    they are that share of each table's rows instead.
+    """
     col = F.col
+    budget = lambda rows: {"max_bad": rows, "max_share": bad_share}
     cc = customers.customers_curated(t)
     oc = orders.orders_curated(t)
     pc = products.products_curated(t)
@@ -218,23 +239,23 @@ def curated_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
             "rel",
             0.1,
         ),
-        C.out_of_range(col("freight_ratio"), lo=0, hi=2, max_bad=500, name="freight_ratio_outliers"),
-        C.negatives("hours_to_approval", max_bad=1500),
-        C.negatives("days_to_carrier", max_bad=1500),
-        C.negatives("days_carrier_to_customer", max_bad=1500),
+        C.out_of_range(col("freight_ratio"), lo=0, hi=2, name="freight_ratio_outliers", **budget(500)),
+        C.negatives("hours_to_approval", **budget(1500)),
+        C.negatives("days_to_carrier", **budget(1500)),
+        C.negatives("days_carrier_to_customer", **budget(1500)),
     ]
     numeric = ["avg_price", "avg_freight", "orders_per_product", "avg_review_score", "orders_fulfilled",
                "avg_ship_days"]
     product_rules = [
         C.has_columns(pc, products.PRODUCTS_CURATED_COLUMNS),
-        *[C.negatives(c, max_bad=1000) for c in numeric],
+        *[C.negatives(c, **budget(1000)) for c in numeric],
         C.out_of_range(col("avg_review_score"), lo=1, hi=5, name="review_score_in_1_5"),
-        C.out_of_range(col("avg_ship_days"), lo=0, hi=60, max_bad=999, name="ship_days_in_0_60"),
-        C.Rule(
-            "freight_over_twice_price",
-            F.count_if(F.coalesce((col("avg_price") > 0) & (col("avg_freight") / col("avg_price") > 2), F.lit(False))),
-            999,
-            "le",
+        C.out_of_range(col("avg_ship_days"), lo=0, hi=60, name="ship_days_in_0_60", **budget(999)),
+        C.out_of_range(
+            F.when(col("avg_price") > 0, col("avg_freight") / col("avg_price")),
+            hi=2,
+            name="freight_over_twice_price",
+            **budget(999),
         ),
     ]
     return {
@@ -244,11 +265,11 @@ def curated_rules(t: Tables) -> dict[str, tuple[DataFrame, list]]:
     }
 
 
-def validate_curated_tables(t: Tables) -> DataFrame:
+def validate_curated_tables(t: Tables, bad_share: float | None = None) -> DataFrame:
     """Column lists, control totals, identities, ranges and outlier budgets of the feature tables."""
-    totals = curated_control_totals(t)
+    totals = _computed(curated_control_totals(t))
     return _stack(
-        [_report(name, df, [C.not_empty(), *rules], totals) for name, (df, rules) in curated_rules(t).items()]
+        [_report(name, df, [C.not_empty(), *rules], totals) for name, (df, rules) in curated_rules(t, bad_share).items()]
     )
 
 

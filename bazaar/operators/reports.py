@@ -63,8 +63,9 @@ def orphan_rows_report(t: Tables) -> DataFrame:
     orders = t.orders.select("order_id")
 
     def missing(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
+        # Rows are counted per key first, so that a frequent key is a single row in the join.
         r = ref.select(F.col(ref_key).alias(key)).distinct()
-        return df.select(key).join(r, key, "left_anti")
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).join(r, key, "left_anti")
 
     rules = {
         "items_without_order": missing(t.lines("order_id"), "order_id", orders, "order_id"),
@@ -84,7 +85,7 @@ def orphan_rows_report(t: Tables) -> DataFrame:
             "product_category_name",
         ),
     }
-    counts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+    counts = [df.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
               for rule, df in rules.items()]
     return reduce(lambda a, b: a.unionByName(b), counts)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from bazaar import schemas
+from bazaar.functions import checks as C
 from bazaar.operators import churn, kpis, quality, reports
 from bazaar.plans import catalog
 from bazaar.sources import ingest, publish
@@ -148,3 +149,20 @@ def test_publish_records_failures_and_finishes(spark):
         publish.export_all(t, root, results)
     statuses = {r["name"]: r["status"] for r in err.value.manifest.collect()}
     assert statuses == {"revenue_total": "written", "broken": "failed", "revenue_by_state": "written"}
+
+
+@pytest.mark.parametrize("name", ["products_top_categories", "revenue_total", "revenue_by_customer", "revenue_by_state"])
+def test_lost_or_doubled_revenue_fails_its_check(tables, name):
+    result, rules = quality.query_rules(tables)[name]
+    rules = [rule for rule in rules if rule.check.startswith("sum_")]
+    totals = quality.result_totals(tables)
+    passed = lambda df: [row["passed"] for row in C.evaluate(df, rules, totals).collect()]
+    assert passed(result) == [True]
+    assert passed(result.where(f"{result.columns[-1]} < 0")) == [False]
+    assert passed(result.union(result)) == [False]
+
+
+def test_outlier_budgets_as_shares_of_the_rows(spark):
+    rows = spark.createDataFrame([(-1,)] * 2 + [(1,)] * 98, "x int")
+    rules = [C.negatives("x", 1, "few"), C.negatives("x", name="share", max_share=0.02), C.negatives("x", name="low", max_share=0.01)]
+    assert [row["passed"] for row in C.evaluate(rows, rules).collect()] == [False, True, False]
