@@ -188,6 +188,8 @@ class Automaton:
         self.step = (order[block[step[like]]] * width).ravel().tolist()
         self.start = int(order[block[0]]) * width
         self.accepting = sum(not matched[s] for s in like) * width
+        # The state that no match follows, if there is one.
+        self.dead = next((k for k in range(0, self.accepting, width) if set(self.step[k : k + width]) == {k}), None)
         self.matched = {k * width: matched[s] for k, s in enumerate(like.tolist()) if matched[s]}
 
     def ends(self, data: bytes) -> list[tuple[int, int]]:
@@ -202,3 +204,15 @@ class Automaton:
     def longest(self, data: bytes) -> int:
         """The length of the longest match at the start of ``data``; 0 if there is none."""
         return max((at for at, _ in self.ends(data)), default=0)
+
+    def longest_before(self, data: bytes, free: int, end: int) -> int:
+        """The length of the longest match that reads backwards from ``end``, to ``free`` at most."""
+        step, groups, accepting, dead = self.step, self.groups, self.accepting, self.dead
+        state, size = self.start, 0
+        for at in range(end - 1, free - 1, -1):
+            state = step[state + groups[data[at]]]
+            if state >= accepting:
+                size = end - at
+            elif state == dead:
+                break
+        return size

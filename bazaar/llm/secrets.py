@@ -75,7 +75,7 @@ class Scanner:
         for rule, ends in stops.items():
             free = 0
             for end in ends:
-                size = self._back(rule, data, free, end)
+                size = self.back[rule].longest_before(data, free, end)
                 if size:
                     start, free = end - size, end
                     if end - start - self.head[rule].longest(data[start:end]) >= self.rules[rule].least:
@@ -86,15 +86,6 @@ class Scanner:
             found = [(place(start), rule, place(end)) for start, rule, end in found]
         return sorted(found)
 
-    def _back(self, rule: int, data: bytes, free: int, end: int) -> int:
-        """The length of the longest match that ends at ``end`` and starts at ``free`` or later."""
-        back, size, reach = self.back[rule], 0, 256
-        while True:  # most matches are short, so look back further and further
-            size = back.longest(data[max(free, end - reach) : end][::-1])
-            if end - reach <= free or size < reach // 2:
-                return size
-            reach *= 8
-
 
 def _scanned(rules: tuple[Rule, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
