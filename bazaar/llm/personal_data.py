@@ -5,7 +5,8 @@ data written in another way, such as a phone number that appears once with and l
 country code.  So every mention (a longer number or a word with an at sign) becomes a node of a
 random field over its document.  Neighbouring mentions share a potential, and so do distant ones
 with the same ending digits or the same letters.  Loopy message passing then gives each mention
-its label: what a pattern found stays fixed, and its distant repetitions follow it.
+its label: what a pattern found stays fixed, and its distant repetitions follow it.  Each of them
+is tied to the nearest such mention, so it doesn't matter how many others lie between.
 
 The field's weights come from mentions in a bounded sample of the documents, with the patterns'
 findings as labels.  Its features leave out what the patterns test (the plus sign and the check
@@ -82,6 +83,9 @@ class Mentions:
     features: list[list[str]]
     labels: list[int]
     ties: list[tuple[int, int, int]]  # (0 for neighbours or 1 for repetitions, mention, mention)
+    # (mention, fixed label of its nearest repetition that has one), where ``ties`` don't join the two.
+    # The field isn't fitted to these: in a sample, all that the patterns miss counts as no personal data.
+    echoes: list[tuple[int, int]]
 
 
 def mentions(text: str, known: list[tuple[int, int, int]]) -> Mentions:
@@ -97,8 +101,8 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> Mentions:
             k += 1
         if k == len(ends) or ends[k][0] >= end:
             spans.setdefault((start, end), -1)
-    out = Mentions(sorted(spans), [], [], [])
-    last: dict[str, int] = {}
+    out = Mentions(sorted(spans), [], [], [], [])
+    same: dict[str, list[int]] = {}
     for n, (start, end) in enumerate(out.spans):
         words = text[start:end]
         digits = _digits("", words)
@@ -116,9 +120,18 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> Mentions:
         out.labels.append(spans[start, end])
         if n and start - out.spans[n - 1][1] <= 60:
             out.ties.append((0, n - 1, n))
-        if key in last and last[key] < n:
-            out.ties.append((1, last[key], n))
-        last[key] = n
+        if key in same:
+            out.ties.append((1, same[key][-1], n))
+        same.setdefault(key, []).append(n)
+    for group in same.values():
+        fixed = [k for k, n in enumerate(group) if out.labels[n] > 0]
+        after = 0
+        for k, n in enumerate(group if fixed else []):
+            while after < len(fixed) and fixed[after] < k:
+                after += 1
+            nearest = min(fixed[max(after - 1, 0) : after + 1], key=lambda f: abs(group[f] - n))
+            if out.labels[n] < 0 and abs(nearest - k) > 1:
+                out.echoes.append((n, out.labels[group[nearest]]))
     return out
 
 
@@ -175,6 +188,8 @@ class Field:
         for k, label in enumerate(found.labels):
             if label > 0:
                 own[k] = np.where(np.arange(count) == label, 0.0, -1e3)
+        for k, label in found.echoes:  # the message of a mention whose label is fixed
+            own[k] += self.pairs[1, label]
         if found.ties:
             kind, a, b = np.array(found.ties).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
