@@ -27,13 +27,13 @@ MAGIC = b"WARC/1.0\r\n"
 END = "\r\n\r\n"
 # Payloads of fewer bytes are stored each time: a reference would take as much room.
 LEAST_REVISIT = 100
-# Bytes of a file that one task reads, and of a record's header at most.
+# Bytes of a file that one task reads, and those beyond them that it reads at first for a header's end.
 RANGE = 16 << 20
 HEADER = 64 << 10
 # Records a file holds at most, which bounds the length of a chain.
 FILE_RECORDS = 100_000
 
-_length = re.compile(rb"\r\nContent-Length: (\d+)\r\n").search
+_length = re.compile(rb"\r\nContent-Length: (\d+)").fullmatch
 
 
 def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -81,11 +81,22 @@ def _open(path: str):
     return fs.FileSystem.from_uri(path if "://" in path else re.sub("^file:/+", "file:///", path))
 
 
-def successor(data: bytes, start: int) -> int | None:
-    """Where the record that starts at ``start`` ends; None if no record can start there."""
-    stop = data.find(END.encode(), start, start + HEADER)
-    length = _length(data, start, stop + 2) if stop >= 0 else None
-    return stop + 4 + int(length[1]) + 4 if length else None
+def successors(data: bytes, starts: list[int]) -> Iterator[int | None]:
+    """Where the record at each of ``starts`` ends; None if ``data`` has no whole header there.
+
+    Starts come in order.  A header's last line has the length, so starts before the same header
+    end share a successor.
+    """
+    stop, after = -1, None
+    for start in starts:
+        if stop < start:
+            stop = data.find(END.encode(), start)
+            if stop < 0:
+                stop, after = len(data), None
+            else:
+                length = _length(data, max(data.rfind(b"\r\n", start, stop), start), stop)
+                after = stop + 4 + int(length[1]) + 4 if length else None
+        yield after
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,15 +104,18 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open(row["path"])
         with system.open_input_file(path) as file:
             file.seek(row["start"])
-            data = file.read(row["stop"] - row["start"] + HEADER)
-        size = row["stop"] - row["start"]
-        starts, at = [], data.find(MAGIC)
-        while 0 <= at < size:
-            starts.append(at)
-            at = data.find(MAGIC, at + 1)
+            size = row["stop"] - row["start"]
+            data = file.read(size + HEADER)
+            starts, at = [], data.find(MAGIC)
+            while 0 <= at < size:
+                starts.append(at)
+                at = data.find(MAGIC, at + 1)
+            # A header may be of any length, but every record's end would also end it.
+            while starts and data.find(END.encode(), starts[-1]) < 0 and (more := file.read(len(data))):
+                data += more
         leaves: dict[int, int] = {}
-        for at in reversed(starts):  # a successor inside the range has its own way out already
-            after = successor(data, at)
+        # From the last start on, so that a successor inside the range has its own way out already.
+        for at, after in reversed(list(zip(starts, successors(data, starts)))):
             if after is not None and (after >= size or after in leaves):
                 leaves[at] = leaves.get(after, after)
         columns = [[row["path"]] * len(leaves), [row["start"] + a for a in leaves], [row["start"] + a for a in leaves.values()]]
@@ -109,14 +123,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def entries(jumps: DataFrame, longest: int) -> DataFrame:
-    """The candidates (path, at) that each file's chain enters; a chain has ``longest`` jumps at most."""
+    """The places (path, at) that each file's chain reaches, its end included, in at most ``longest`` jumps."""
     reached = saved(jumps.select("path").distinct().withColumn("at", F.lit(0).cast("long")), "reached")
     reach = 1
     while True:
         reached = saved(reached.union(reached.join(jumps, ["path", "at"]).select("path", F.col("next").alias("at"))).distinct(), "reached")
         reach *= 2
         if reach > longest:
-            return reached.join(jumps, ["path", "at"], "left_semi")
+            return reached
         after = jumps.select("path", F.col("at").alias("next"), F.col("next").alias("later"))
         far = jumps.join(after, ["path", "next"], "left")
         jumps = saved(far.select("path", "at", F.coalesce("later", "next").alias("next")), "jumps")
@@ -156,11 +170,12 @@ def _records(with_payload: bool):
                 file.seek(at)
                 data, base = file.read(RANGE), at
                 while at < row["next"]:
-                    after = successor(data, at - base)
-                    if after is None or after > len(data):  # the record goes on beyond what was read
+                    (after,) = successors(data, [at - base])
+                    while after is None or after > len(data):  # the record goes on beyond what was read
+                        size = 2 * (len(data) - (at - base)) if after is None else after - (at - base)
                         file.seek(at)
-                        data, base = file.read(max(RANGE, (after or 0) - (at - base) + HEADER)), at
-                        after = successor(data, 0)
+                        data, base = file.read(max(RANGE, size)), at
+                        (after,) = successors(data, [0])
                     header, block = data[at - base : after - 4].split(END.encode(), 1)
                     rows.append(_record(header, block))
                     if not with_payload:
@@ -182,7 +197,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     ``record_type`` (response or revisit), ``refers_to``, ``url`` and ``payload`` (null for
     revisits, or without ``with_payload``).  Digests and sizes of responses are those of the
     payload as read.  A first line of a record inside a payload isn't taken for one.  Executors
-    read the files themselves, so pyarrow must know the store.
+    read the files themselves, so pyarrow must know the store.  A file whose records don't lead to
+    its end is an error.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE).cast("long"))).alias("start")
@@ -194,7 +210,11 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     tasks = min(count, 10_000)
     jumps = ranges.repartition(tasks, "path", "start").mapInArrow(_candidates, "path string, at long, next long")
     jumps = saved(jumps, "candidates")
-    return entries_to_records(jumps, entries(jumps, longest), tasks, with_payload)
+    reached = entries(jumps, longest)
+    ends = ranges.select("path", F.col("length").alias("at")).distinct()
+    if broken := ends.join(reached, ["path", "at"], "left_anti").first():
+        raise ValueError(f"the records of {broken.path} don't lead to its end")
+    return entries_to_records(jumps, reached, tasks, with_payload)
 
 
 def entries_to_records(jumps: DataFrame, entered: DataFrame, tasks: int, with_payload: bool) -> DataFrame:
