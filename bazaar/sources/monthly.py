@@ -18,21 +18,23 @@ from bazaar.tables import Tables
 
 BATCH = "batch"
 UNDATED = "undated"  # sorts after all months
-ORDER_KEY, ITEM_KEY = ["order_id"], ["order_id", "order_item_id"]
 
 
-def _content(df: DataFrame, key: list[str]) -> DataFrame:
-    """Number of rows and a sum of hashes of their keys, per batch."""
-    return df.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*key).cast("decimal(38,0)")).alias("keys"))
+def _content(df: DataFrame) -> DataFrame:
+    """Number of rows and a sum of hashes of all their columns, per batch."""
+    columns = [F.col(c) for c in df.columns if c != BATCH]
+    # A hash skips nulls, so it also takes where they are.
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    return df.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("hashes"))
 
 
-def _lacking(source: DataFrame, path: str, key: list[str]) -> set[str]:
+def _lacking(source: DataFrame, path: str) -> set[str]:
     """Batches whose stored rows aren't those of ``source``; as few as there are months."""
-    wanted = _content(source, key)
+    wanted = _content(source)
     if exists(source.sparkSession, path):
         schema = source.select(*[c for c in source.columns if c != BATCH], BATCH).schema
         stored = source.sparkSession.read.schema(schema).parquet(path)
-        wanted = wanted.join(_content(stored, key), [BATCH, "rows", "keys"], "left_anti")
+        wanted = wanted.join(_content(stored), [BATCH, "rows", "hashes"], "left_anti")
     return {row[BATCH] for row in wanted.select(BATCH).collect()}
 
 
@@ -52,7 +54,7 @@ def load_orders_by_month(t: Tables, root: str) -> DataFrame:
     orders = t.orders.withColumn(BATCH, F.coalesce(month, F.lit(UNDATED)))
     items = t.items.join(orders.select("order_id", BATCH), "order_id")
     paths = {name: join_path(root, name) for name in ("orders", "items", "log")}
-    lacking = _lacking(orders, paths["orders"], ORDER_KEY) | _lacking(items, paths["items"], ITEM_KEY)
+    lacking = _lacking(orders, paths["orders"]) | _lacking(items, paths["items"])
     if lacking:
         _store(items, paths["items"], lacking)
         _store(orders, paths["orders"], lacking)

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import helpers
 from bazaar.models import backtest, train
@@ -48,6 +49,24 @@ def test_monthly_store_continues_and_mends_itself(spark, folder, tmp_path):
     assert {key for key in after if after[key] != before[key]} <= {("orders", broken), ("items", broken)}
 
 
+def test_monthly_store_follows_changed_prices_and_statuses(spark, tmp_path):
+    root, t = str(tmp_path / "store"), Tables.load(spark, helpers.data_dir("sf0.001"))
+    old = monthly.load_orders_by_month(t, root).agg(F.sum("revenue")).first()[0]
+    before = batches(root)
+    dated = t.orders.where("order_purchase_timestamp IS NOT NULL")
+    item = t.items.join(dated, "order_id").orderBy("order_id", "order_item_id").select("order_id", "order_item_id", "price").first()
+    order = dated.where(F.col("order_id") != item.order_id).orderBy(F.desc("order_purchase_timestamp"), "order_id").first()
+    dearer = F.when((F.col("order_id") == item.order_id) & (F.col("order_item_id") == item.order_item_id), F.col("price") + 5).otherwise(F.col("price"))
+    status = F.when(F.col("order_id") == order.order_id, F.lit("changed")).otherwise(F.col("order_status"))
+    items = t.items_raw.withColumn("price", dearer.cast(t.items_raw.schema["price"].dataType))
+    changed = Tables(session=spark, orders=t.orders.withColumn("order_status", status), items_raw=items)
+    new = monthly.load_orders_by_month(changed, root).agg(F.sum("revenue")).first()[0]
+    assert new - old == 5
+    assert spark.read.parquet(os.path.join(root, "orders")).where("order_status = 'changed'").count() == 1
+    after = batches(root)
+    assert 1 <= len({batch for table, batch in after if after[table, batch] != before[table, batch]}) <= 2
+
+
 def test_release_publishes_clean_rows_and_names_broken_rules(spark, folder, tmp_path):
     t = Tables.load(spark, folder)
     counts = {r.table_name: r for r in release.release_feature_tables(t, str(tmp_path), AS_OF_TEST).collect()}
