@@ -29,9 +29,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: that with the smallest id.
+
+    Rows have numbers of their own, as an id may be repeated, with the same text or another.
+    """
+    rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, id="row").join(rows.select("row", "doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    copies = groups.join(kept, "row", "left_anti").select("row")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
