@@ -125,13 +125,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str = "vec_id", vector:
     Components count as whole numbers, the floor of ``scale`` times their value.  Returns rows of
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.  Vectors
     that are null, or hold null or non-finite components, take no part; a shorter vector's missing
-    components are 0.  ``queries`` has the same columns as ``vectors``.
+    components are 0.  Rows that repeat an id count once, with the smallest of their vectors.
+    ``queries`` has the same columns as ``vectors``.
     """
 
     def packed(df: DataFrame, most: int, job: str) -> DataFrame:
         rows = df.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
         usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & usable)
+        rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
         return saved(rows.mapInArrow(_packed(scale, most), "ids array<long>, width long, numbers binary"), job)
 
     shards, blocks = packed(vectors, SHARD, "shards"), packed(queries, BLOCK, "query-blocks")
