@@ -35,7 +35,7 @@ BAND = 6
 MISS = 1e-6
 # Shingles that one comparing task holds; larger clusters are cut into blocks of about this size.
 BLOCK_SHINGLES = 2_000_000
-# Members of a bucket that are compared by their marks; those beyond join the first one's cluster.
+# Members of a bucket that are compared by their marks; if there are more, all are one cluster.
 MARKED = 512
 
 SPACE = np.zeros(256, bool)
@@ -166,6 +166,9 @@ def _bucket_links(percent: int):
                     key, ids = keys[k], []
                 n = len(ids)
                 if n == MARKED:
+                    if labels.any():
+                        links += [(ids[0], ids[label]) for label in np.unique(labels)]
+                        labels[:] = 0
                     links.append((ids[0], members[k]))
                     continue
                 marks[n] = left[k], right[k]
