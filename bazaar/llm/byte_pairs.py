@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.packing import PATTERN, read_ranks
 from bazaar.llm.shared import bounded, steps
+from bazaar.llm.tokenizing import PATTERN, read_ranks
 
 # Stretches of text whose ids a task remembers; it forgets them all when there are more.
 REMEMBERED = 700_000

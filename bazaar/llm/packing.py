@@ -10,19 +10,17 @@ those cuts gives each transition in constant time.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.shared import bounded, steps
+from bazaar.llm.tokenizing import byte_coder
 
 # What a cut costs, in tokens of padding, at a sentence's end and inside a sentence.
 SENTENCE_PENALTY = 1
@@ -36,14 +34,6 @@ SENTENCE_STEP = 16
 # Tokens that are cut in one go; the last sequence's tokens go on into the next go.
 STREAM = 1 << 19
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a rank file: a token in base 64 and its rank on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
     """The cheapest ends of sequences from token 0 to the last of ``places``.
@@ -102,9 +92,9 @@ def _packed(vocabulary: str, length: int, end_id: int, part_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        ranks = read_ranks(vocabulary)
-        sentence_end = np.zeros(max(max(ranks.values()), end_id) + 1, bool)
-        sentence_end[[rank for token, rank in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
+        coder = byte_coder(vocabulary)
+        sentence_end = np.zeros(max(*coder.tokens, end_id) + 1, bool)
+        sentence_end[[id for id, token in coder.tokens.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
         sequence = TaskContext.get().partitionId() << part_bits
         # Documents whose tokens wait: id, tokens with the closing id, and how many are packed.
         held: list[list] = []
@@ -132,11 +122,10 @@ def _packed(vocabulary: str, length: int, end_id: int, part_bits: int):
             names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-        encoding = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         waiting = 0
         for batch in steps(batches, "text"):
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                tokens = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                tokens = np.append(coder.encode(text or ""), end_id).astype("<u4")
                 held.append([doc_id, tokens, 0])
                 waiting += len(tokens)
             if waiting > STREAM:
@@ -151,8 +140,8 @@ def _packed(vocabulary: str, length: int, end_id: int, part_bits: int):
 def pack(documents: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", length: int = 1024, end_id: int = 0) -> DataFrame:
     """Where each piece of each document goes.
 
-    ``vocabulary`` is a rank file that every executor can read.  A document is its tokens and
-    then ``end_id``.  Returns a row per piece: the id, ``start`` and ``length`` in the document's
+    ``vocabulary`` is the JSON file of a byte-level tokenizer that every executor can read.  A document
+    is its tokens, added ones that it names included, and then ``end_id``.  Returns a row per piece: the id, ``start`` and ``length`` in the document's
     tokens, ``ids_crc32`` (of the piece's ids as little-endian 32-bit numbers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` there.  Null and empty texts are the end id alone.  Repeated
     rows are packed as often as they occur.  Documents are read in place, without a shuffle, and

@@ -12,9 +12,11 @@ from bazaar.llm.byte_pairs import encode_and_decode
 from bazaar.llm.language import predict_languages, train_languages
 from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.packing import pack
+from bazaar.llm.page_text import extract_text
 from bazaar.llm.personal_data import KINDS, find_personal_data
 from bazaar.llm.quality import score_quality
 from bazaar.llm.secrets import find_secrets
+from bazaar.llm.token_alignment import align_tokenizers
 from bazaar.llm.vector_search import nearest
 
 
@@ -22,9 +24,9 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The byte-level BPE rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def language_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,15 +88,26 @@ def near_copies_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens."""
-    return pack(table(spark, sf_dir, "documents"), vocabulary())
+    return pack(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that these decode to."""
-    coded = encode_and_decode(table(spark, sf_dir, "documents"), vocabulary())
+    coded = encode_and_decode(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how common their pairs of ids are."""
+    documents = table(spark, sf_dir, "documents")
+    return align_tokenizers(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def main_text_of_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(table(spark, sf_dir, "pages"))
