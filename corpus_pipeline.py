@@ -14,7 +14,7 @@ from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.packing import pack
 from bazaar.llm.personal_data import mask_personal_data
 from bazaar.llm.quality import keep_good
-from bazaar.llm.queries import table, vocabulary
+from bazaar.llm.queries import table, tokenizer_file
 from bazaar.llm.shared import saved
 
 
@@ -49,7 +49,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens."""
-    return pack(docs, vocabulary())
+    return pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
