@@ -33,7 +33,8 @@ HEADER = 64 << 10
 # Records a file holds at most, which bounds the length of a chain.
 FILE_RECORDS = 100_000
 
-_length = re.compile(rb"\r\nContent-Length: (\d+)").fullmatch
+# No file has a record whose length takes more digits.
+_length = re.compile(rb"\r\nContent-Length: (\d{1,15})").fullmatch
 
 
 def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -114,9 +115,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while starts and data.find(END.encode(), starts[-1]) < 0 and (more := file.read(len(data))):
                 data += more
         leaves: dict[int, int] = {}
+        last = row["length"] - row["start"]  # text in a payload may claim any length
         # From the last start on, so that a successor inside the range has its own way out already.
         for at, after in reversed(list(zip(starts, successors(data, starts)))):
-            if after is not None and (after >= size or after in leaves):
+            if after is not None and after <= last and (after >= size or after in leaves):
                 leaves[at] = leaves.get(after, after)
         columns = [[row["path"]] * len(leaves), [row["start"] + a for a in leaves], [row["start"] + a for a in leaves.values()]]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *[pa.array(c, pa.int64()) for c in columns[1:]]], ["path", "at", "next"])
