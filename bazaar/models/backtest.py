@@ -7,7 +7,7 @@ those of the earlier ones.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.columns import MICROS_PER_DAY, mean_of_sum, micros_between
 from bazaar.models.metrics import roc_auc
+from bazaar.models.train import save_model
 from bazaar.session import run_folder
 from bazaar.tables import Tables
 
@@ -61,7 +62,8 @@ def backtest_rows(t: Tables, days: int = DAYS) -> DataFrame:
         F.coalesce(F.sum("products"), F.lit(0)).alias("products"),
         F.max("last").alias("last"),
     )
-    back = orders.withColumn("cutoff", _quarter("ts")).where(F.datediff(F.col("ts").cast("date"), "cutoff") < days)
+    start, end = F.col("cutoff").cast("timestamp_ntz"), F.date_add("cutoff", days).cast("timestamp_ntz")
+    back = orders.join(dates, (F.col("ts") >= start) & (F.col("ts") < end))
     back = back.select("person", "cutoff").distinct().withColumn("back", F.lit(1))
     since = micros_between("last", F.col("cutoff").cast("timestamp_ntz")) / F.lit(float(MICROS_PER_DAY))
     return known.join(back, ["person", "cutoff"], "left").select(
@@ -91,18 +93,21 @@ def churn_backtest(t: Tables, days: int = DAYS) -> DataFrame:
         if k:
             area = None
             if 0 < train_churned < train_rows and 0 < row.churned < row.persons:
-                area = _area(rows.where(F.col("cutoff") < F.lit(row.cutoff)), rows.where(F.col("cutoff") == F.lit(row.cutoff)))
+                known, new = (rows.where(condition) for condition in (F.col("cutoff") < F.lit(row.cutoff), F.col("cutoff") == F.lit(row.cutoff)))
+                area = _area(known, new, run_folder(spark, "churn-backtest-models"))
             out.append((row.cutoff, row.persons, row.churned, train_rows, area))
         train_rows, train_churned = train_rows + row.persons, train_churned + row.churned
     found = spark.createDataFrame(out, "cutoff date, persons long, churned_persons long, train_rows long, roc_auc double")
     return found.withColumn("cutoff", F.col("cutoff").cast("timestamp_ntz"))
 
 
-def _area(train: DataFrame, test: DataFrame) -> float:
+def _area(train: DataFrame, test: DataFrame, model_root: str) -> float:
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="churned", maxIter=50, regParam=1e-4),
     ]
-    scored = Pipeline(stages=stages).fit(train).transform(test)
+    # A model just fitted refers to its training session, which tasks can't take along; a loaded one doesn't.
+    saved = save_model(Pipeline(stages=stages).fit(train), model_root, "backtest")
+    scored = PipelineModel.load(saved).transform(test)
     return roc_auc(scored.withColumn("p1", vector_to_array("probability")[1]), "churned", "p1")

@@ -368,12 +368,23 @@ FROM sellers s LEFT JOIN agg ON s.seller_id = agg.seller_id
 """
 
 
+def _latest_purchase(t: Tables) -> DataFrame:
+    """One row: the latest purchase time, up to which the data tell what happened."""
+    return t.orders.agg(F.max("order_purchase_timestamp").alias("_end"))
+
+
+def _passed(since: str, days: int) -> F.Column:
+    """Whether ``days`` whole days lie between ``since`` and the latest purchase."""
+    return micros_between(since, "_end") >= F.lit(days * MICROS_PER_DAY)
+
+
 def repeat_purchase_by_cohort(t: Tables, days: int = 90) -> DataFrame:
     """Per first-purchase month: persons, persons ordering again within ``days`` days, and their share.
 
     A person's orders are those of their existing customer accounts with a
     purchase time; "again" means another order placed after the first one
-    and at most ``days`` whole days (by wall clock) later.
+    and at most ``days`` whole days (by wall clock) later.  Both are NULL
+    until every person of the month has had that time before the latest purchase.
     """
     ts = F.col("order_purchase_timestamp")
     po = (
@@ -390,10 +401,15 @@ def repeat_purchase_by_cohort(t: Tables, days: int = 90) -> DataFrame:
         .groupBy("customer_unique_id", "first_ts")
         .agg(F.count_if((gap > 0) & (gap <= window)).alias("_again"))
     )
-    return per_person.groupBy(month_start("first_ts").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("persons"),
-        F.count_if(F.col("_again") > 0).alias("repeat_persons"),
-        (F.count_if(F.col("_again") > 0) / F.count(F.lit(1))).alias("repeat_rate"),
+    months = per_person.groupBy(month_start("first_ts").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(F.col("_again") > 0).alias("_again"), F.max("first_ts").alias("_last")
+    )
+    known = _passed("_last", days)
+    return months.crossJoin(F.broadcast(_latest_purchase(t))).select(
+        "cohort_month",
+        "persons",
+        F.when(known, F.col("_again")).alias("repeat_persons"),
+        F.when(known, F.col("_again") / F.col("persons")).alias("repeat_rate"),
     )
 
 
@@ -409,9 +425,9 @@ p AS (
                             AND epoch_us(po.ts) - epoch_us(f.first_ts) <= 90 * 86400000000) AS again
   FROM f JOIN po ON f.person = po.person GROUP BY f.person, f.first_ts)
 SELECT CAST(date_trunc('month', first_ts) AS TIMESTAMP) AS cohort_month, count(*) AS persons,
-       count(*) FILTER (WHERE again > 0) AS repeat_persons,
-       count(*) FILTER (WHERE again > 0) / count(*) AS repeat_rate
-FROM p GROUP BY 1
+       CASE WHEN max(first_ts) + INTERVAL 90 DAY <= last THEN count(*) FILTER (WHERE again > 0) END AS repeat_persons,
+       repeat_persons / count(*) AS repeat_rate
+FROM p, (SELECT max(order_purchase_timestamp) AS last FROM market_orders) GROUP BY 1, last
 """
 
 
@@ -430,7 +446,7 @@ def haversine_km(lat1, lng1, lat2, lng2) -> F.Column:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat, dlng = F.radians(lat2) - F.radians(lat1), F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))  # rounding may pass 1
 
 
 def freight_by_distance_band(t: Tables, band_km: float = 100.0) -> DataFrame:
@@ -690,6 +706,8 @@ def lifetime_value_by_cohort(t: Tables, horizons: tuple[int, ...] = (30, 90, 180
     time; an order counts toward horizon ``d`` when it was placed at most
     ``d`` whole days (by wall clock) after the person's first purchase,
     the first order included.  Persons without priced items count as 0.
+    A horizon is NULL until every person of the month has reached it
+    before the latest purchase.
     """
     ts = F.col("order_purchase_timestamp")
     po = (
@@ -713,12 +731,11 @@ def lifetime_value_by_cohort(t: Tables, horizons: tuple[int, ...] = (30, 90, 180
         )
     )
     agg = per_person.groupBy(month_start("first_ts").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("persons"), *[F.sum(f"_r{d}").alias(f"_s{d}") for d in horizons]
+        F.count(F.lit(1)).alias("persons"), F.max("first_ts").alias("_last"), *[F.sum(f"_r{d}").alias(f"_s{d}") for d in horizons]
     )
-    return agg.select(
-        "cohort_month",
-        "persons",
-        *[mean_of_sum(F.col(f"_s{d}"), F.col("persons")).alias(f"avg_revenue_{d}d") for d in horizons],
+    mean = lambda d: F.when(_passed("_last", d), mean_of_sum(F.col(f"_s{d}"), F.col("persons")))
+    return agg.crossJoin(F.broadcast(_latest_purchase(t))).select(
+        "cohort_month", "persons", *[mean(d).alias(f"avg_revenue_{d}d") for d in horizons]
     )
 
 
@@ -739,10 +756,10 @@ p AS (
   FROM f JOIN po ON f.person = po.person LEFT JOIN rev ON po.order_id = rev.order_id
   GROUP BY f.person, f.first_ts)
 SELECT CAST(date_trunc('month', first_ts) AS TIMESTAMP) AS cohort_month, count(*) AS persons,
-       CAST(sum(r30) AS DOUBLE) / count(*) AS avg_revenue_30d,
-       CAST(sum(r90) AS DOUBLE) / count(*) AS avg_revenue_90d,
-       CAST(sum(r180) AS DOUBLE) / count(*) AS avg_revenue_180d
-FROM p GROUP BY 1
+       CASE WHEN max(first_ts) + INTERVAL 30 DAY <= last THEN CAST(sum(r30) AS DOUBLE) / count(*) END AS avg_revenue_30d,
+       CASE WHEN max(first_ts) + INTERVAL 90 DAY <= last THEN CAST(sum(r90) AS DOUBLE) / count(*) END AS avg_revenue_90d,
+       CASE WHEN max(first_ts) + INTERVAL 180 DAY <= last THEN CAST(sum(r180) AS DOUBLE) / count(*) END AS avg_revenue_180d
+FROM p, (SELECT max(order_purchase_timestamp) AS last FROM market_orders) GROUP BY 1, last
 """
 
 

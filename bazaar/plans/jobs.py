@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import baskets, churn, cities, customers, geo, kpis, orders, products, quality, release, reports, reviews
+from bazaar.operators import (
+    baskets, churn, cities, customers, geo, kpis, orders, products, quality, release, reports, retention, reviews, sellers,
+)
 from bazaar.models import backtest, prepare, train
 from bazaar.plans import catalog
 from bazaar.sources import ingest, monthly, publish
@@ -495,3 +497,18 @@ def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def open_orders_late_risk(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every open order's probability of arriving after its estimated date."""
     return train.open_orders_late_risk(load(spark, folder), root or run_folder(spark, "models"))
+
+
+def seller_rating_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item line with the rating that its seller had when it was bought."""
+    return sellers.seller_rating_at_purchase(load(spark, folder))
+
+
+def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five sellers nearest to every customer zip prefix."""
+    return sellers.nearest_sellers(load(spark, folder), TOP_K)
+
+
+def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of persons who haven't bought again after each number of days."""
+    return retention.time_to_next_purchase(load(spark, folder))

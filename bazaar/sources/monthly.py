@@ -2,8 +2,8 @@
 
 The store holds ``orders`` and ``items``, partitioned by batch, and ``log``.  A batch is one month
 of purchases; orders without a purchase time form the last one.  A run compares what each batch
-holds with what it should hold, so it finds new, half-written and outdated batches alike, and
-leaves the others untouched.  All lacking batches are written by one job: a job for each month
+holds with what it should hold, so it finds new, half-written and outdated batches alike, also those
+that have lost all their rows, and leaves the others untouched.  All lacking batches are written by one job: a job for each month
 would read all items every time.
 """
 
@@ -28,21 +28,34 @@ def _content(df: DataFrame) -> DataFrame:
     return df.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("hashes"))
 
 
-def _lacking(source: DataFrame, path: str) -> set[str]:
-    """Batches whose stored rows aren't those of ``source``; as few as there are months."""
-    wanted = _content(source)
-    if exists(source.sparkSession, path):
-        schema = source.select(*[c for c in source.columns if c != BATCH], BATCH).schema
-        stored = source.sparkSession.read.schema(schema).parquet(path)
-        wanted = wanted.join(_content(stored), [BATCH, "rows", "hashes"], "left_anti")
-    return {row[BATCH] for row in wanted.select(BATCH).collect()}
+def _outdated(source: DataFrame, path: str) -> tuple[set[str], set[str]]:
+    """Batches whose stored rows aren't those of ``source``, and those that it no longer has.
+
+    There are as few as there are months.
+    """
+    wanted = _content(source).withColumn("wanted", F.lit(True))
+    if not exists(source.sparkSession, path):
+        return {row[BATCH] for row in wanted.select(BATCH).collect()}, set()
+    schema = source.select(*[c for c in source.columns if c != BATCH], BATCH).schema
+    stored = _content(source.sparkSession.read.schema(schema).parquet(path)).withColumn("stored", F.lit(True))
+    found = wanted.join(stored, [BATCH, "rows", "hashes"], "full").where("wanted IS NULL OR stored IS NULL")
+    found = found.groupBy(BATCH).agg(F.max("wanted").alias("wanted")).collect()
+    return {row[BATCH] for row in found if row.wanted}, {row[BATCH] for row in found if not row.wanted}
 
 
 def _store(source: DataFrame, path: str, batches: set[str]) -> None:
+    """Write ``batches`` of ``source`` in place of what the store holds."""
     rows = source.where(F.col(BATCH).isin(sorted(batches))).hint("rebalance", BATCH)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
+def _empty(source: DataFrame, path: str, batches: set[str]) -> None:
+    """Replace ``batches`` in the store by no rows."""
+    none = source.sparkSession.createDataFrame([], source.drop(BATCH).schema)
+    for batch in sorted(batches):
+        none.write.mode("overwrite").parquet(join_path(path, f"{BATCH}={batch}"))
+
+
 def load_orders_by_month(t: Tables, root: str) -> DataFrame:
     """Bring the store at ``root`` up to date and return its log.
 
@@ -54,10 +67,12 @@ def load_orders_by_month(t: Tables, root: str) -> DataFrame:
     orders = t.orders.withColumn(BATCH, F.coalesce(month, F.lit(UNDATED)))
     items = t.items.join(orders.select("order_id", BATCH), "order_id")
     paths = {name: join_path(root, name) for name in ("orders", "items", "log")}
-    lacking = _lacking(orders, paths["orders"]) | _lacking(items, paths["items"])
-    if lacking:
-        _store(items, paths["items"], lacking)
-        _store(orders, paths["orders"], lacking)
+    changed = {name: _outdated(df, paths[name]) for name, df in (("orders", orders), ("items", items))}
+    lacking = changed["orders"][0] | changed["items"][0]
+    for name, df in (("items", items), ("orders", orders)):
+        if lacking:
+            _store(df, paths[name], lacking)
+        _empty(df, paths[name], changed[name][1])
     # The log always follows the store: a run may have stopped between the two.
     stored = [spark.read.schema(df.schema).parquet(paths[name]) for name, df in (("orders", orders), ("items", items))]
     _log(*stored).coalesce(1).write.mode("overwrite").parquet(paths["log"])

@@ -49,10 +49,15 @@ class PublishError(RuntimeError):
 
 
 def export_csv(df: DataFrame, root: str, name: str) -> int:
-    """Write ``df`` to ``root/name`` as headered CSV, overwriting; returns the rows written."""
+    """Write ``df`` to ``root/name`` as headered CSV, overwriting; returns the rows written.
+
+    NULL is an empty field.  In a single column that would be a blank line, which readers skip, so
+    there it is an empty text in quotes.
+    """
     seen = Observation(f"publish_{name}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(header=True, **CSV_OPTIONS).csv(join_path(root, name))
+    null = '""' if len(df.columns) == 1 else ""
+    observed.write.mode("overwrite").options(header=True, nullValue=null, **CSV_OPTIONS).csv(join_path(root, name))
     return int(seen.get["rows"])
 
 

@@ -67,6 +67,17 @@ def test_monthly_store_follows_changed_prices_and_statuses(spark, tmp_path):
     assert 1 <= len({batch for table, batch in after if after[table, batch] != before[table, batch]}) <= 2
 
 
+def test_monthly_store_empties_months_that_lost_their_orders(spark, tmp_path):
+    root, t = str(tmp_path / "store"), Tables.load(spark, helpers.data_dir("sf0.001"))
+    monthly.load_orders_by_month(t, root)
+    # All orders of one year are found to be of another one.
+    moved = F.when(F.year("order_purchase_timestamp") == 2022, F.lit("2021-05-05 00:00:00").cast("timestamp_ntz")).otherwise(F.col("order_purchase_timestamp"))
+    changed = Tables(session=spark, orders=t.orders.withColumn("order_purchase_timestamp", moved), items_raw=t.items_raw)
+    log = monthly.load_orders_by_month(changed, root)
+    assert log.where("year(month) = 2022").count() == 0
+    assert log.agg(F.max("orders_to_date")).first()[0] == log.agg(F.sum("orders")).first()[0] == t.orders.count()
+
+
 def test_release_publishes_clean_rows_and_names_broken_rules(spark, folder, tmp_path):
     t = Tables.load(spark, folder)
     counts = {r.table_name: r for r in release.release_feature_tables(t, str(tmp_path), AS_OF_TEST).collect()}

@@ -3,7 +3,9 @@
 import pytest
 
 import helpers
-from bazaar.operators import baskets, churn, cities, customers, geo, kpis, orders, products, quality, reports, reviews
+from bazaar.operators import (
+    baskets, churn, cities, customers, geo, kpis, orders, products, quality, reports, retention, reviews, sellers,
+)
 from bazaar.tables import Tables
 
 AS_OF = churn.AS_OF_TEST
@@ -45,6 +47,9 @@ def _cases():
         ("geolocation_quality", geo.geolocation_quality, geo.GEOLOCATION_QUALITY_SQL),
         ("zip_delivery_gap", geo.zip_delivery_gap, geo.ZIP_DELIVERY_GAP_SQL),
         ("city_directory", cities.city_directory, cities.CITY_DIRECTORY_SQL),
+        ("seller_rating_at_purchase", sellers.seller_rating_at_purchase, sellers.SELLER_RATING_AT_PURCHASE_SQL),
+        ("nearest_sellers", sellers.nearest_sellers, sellers.NEAREST_SELLERS_SQL),
+        ("time_to_next_purchase", retention.time_to_next_purchase, retention.TIME_TO_NEXT_PURCHASE_SQL),
         ("also_bought_products", baskets.also_bought_products, baskets.ALSO_BOUGHT_PRODUCTS_SQL),
         ("customer_monthly_frequency", lambda t: churn.customer_monthly_frequency(t, AS_OF),
          churn.CUSTOMER_MONTHLY_FREQUENCY_SQL),

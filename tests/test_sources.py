@@ -21,6 +21,13 @@ def test_exported_rows_read_back_unchanged(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+@pytest.mark.parametrize("schema,value", [("id string", "a"), ("n double", 1.5)])
+def test_exported_nulls_of_a_single_column_read_back(spark, tmp_path, schema, value):
+    rows = [(value,), (None,), (None,)]
+    assert publish.export_csv(spark.createDataFrame(rows, schema), str(tmp_path), "result") == 3
+    assert sorted(map(tuple, publish.load_result(spark, str(tmp_path), "result", schema).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_csv_columns_in_another_order_fail(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,seller_zip_code_prefix,seller_state,seller_city\na,1,SP,santos\n")
     with pytest.raises(Exception, match="(?i)header"):
