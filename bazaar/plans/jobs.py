@@ -15,7 +15,7 @@ from bazaar.operators import (
 )
 from bazaar.models import backtest, prepare, train
 from bazaar.plans import catalog
-from bazaar.sources import ingest, monthly, publish
+from bazaar.sources import activity, ingest, monthly, publish
 from bazaar.streaming import results
 from bazaar.session import run_folder
 from bazaar.tables import Tables
@@ -512,3 +512,19 @@ def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """The share of persons who haven't bought again after each number of days."""
     return retention.time_to_next_purchase(load(spark, folder))
+
+
+def similar_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of cities of one state whose names are one or two edits apart."""
+    return cities.similar_city_names(load(spark, folder))
+
+
+def active_customers_any_period(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Persons who bought in every run of quarters of 2021 to 2023, in all states and in the two largest."""
+    root = root or run_folder(spark, "activity")
+    return activity.active_customers_any_period(load(spark, folder), root, activity.runs_of_quarters(2021, 11, ("all", "RJ,SP")))
+
+
+def product_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's place in the network of joint purchases, largest influence first."""
+    return baskets.product_influence(load(spark, folder))

@@ -50,6 +50,7 @@ def _cases():
         ("seller_rating_at_purchase", sellers.seller_rating_at_purchase, sellers.SELLER_RATING_AT_PURCHASE_SQL),
         ("nearest_sellers", sellers.nearest_sellers, sellers.NEAREST_SELLERS_SQL),
         ("time_to_next_purchase", retention.time_to_next_purchase, retention.TIME_TO_NEXT_PURCHASE_SQL),
+        ("similar_city_names", cities.similar_city_names, cities.SIMILAR_CITY_NAMES_SQL),
         ("also_bought_products", baskets.also_bought_products, baskets.ALSO_BOUGHT_PRODUCTS_SQL),
         ("customer_monthly_frequency", lambda t: churn.customer_monthly_frequency(t, AS_OF),
          churn.CUSTOMER_MONTHLY_FREQUENCY_SQL),
