@@ -24,7 +24,7 @@ from bazaar.llm.shared import bounded, keep_rows, sample, steps, text_bytes
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-# Rows (about) that a network is trained on, and windows that each of them gives at most.
+# Rows (about) that a network is trained on, and windows that each of them gives at most, by default.
 TRAINING_ROWS = 6_000
 ROW_WINDOWS = 3
 EPOCHS = 6
@@ -128,23 +128,33 @@ def train(cut: np.ndarray, labels: list[str], seed: int = 1) -> Network:
     return Network(names, weights[:-2], weights[-2], weights[-1])
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to :data:`ROW_WINDOWS` windows of each text, spread over its whole length."""
-    for batch in steps(batches, "text"):
-        cut, row, _ = windows(batch.column("text"))
-        counts = np.bincount(row, minlength=batch.num_rows)
-        first = np.cumsum(counts) - counts
-        picked = [f + np.unique(np.linspace(0, c - 1, min(c, ROW_WINDOWS)).astype(int)) for f, c in zip(first, counts) if c]
-        if picked:
-            picked = np.concatenate(picked)
-            columns = [batch.column("label").take(pa.array(row[picked])), pa.array([w.tobytes() for w in cut[picked]], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "cut"])
+def _examples(most: int):
+    """Up to ``most`` windows of each text, spread over its whole length."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            cut, row, _ = windows(batch.column("text"))
+            counts = np.bincount(row, minlength=batch.num_rows)
+            first = np.cumsum(counts) - counts
+            picked = [f + np.unique(np.linspace(0, c - 1, min(c, most)).astype(int)) for f, c in zip(first, counts) if c]
+            if picked:
+                picked = np.concatenate(picked)
+                columns = [batch.column("label").take(pa.array(row[picked])), pa.array([w.tobytes() for w in cut[picked]], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["label", "cut"])
+
+    return run
 
-def train_languages(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = TRAINING_ROWS) -> Network | None:
-    """A network trained on about ``rows`` rows with a text and a label; None without any."""
+
+def train_languages(
+    labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = TRAINING_ROWS, row_windows: int = ROW_WINDOWS
+) -> Network | None:
+    """A network trained on about ``rows`` rows with a text and a label; None without any.
+
+    Each of these texts gives at most ``row_windows`` windows, which lie evenly over its whole length,
+    so that a few long texts don't outweigh the others.
+    """
     texts = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text <> '' AND label IS NOT NULL")
-    found = sample(bounded(texts), "text", rows).mapInArrow(_examples, "label string, cut binary").collect()
+    found = sample(bounded(texts), "text", rows).mapInArrow(_examples(row_windows), "label string, cut binary").collect()
     if not found:
         return None
     return train(np.frombuffer(b"".join(row.cut for row in found), np.uint8).reshape(-1, WINDOW), [row.label for row in found])

@@ -118,8 +118,12 @@ def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def bands(percent: int) -> int:
-    """Bands needed to miss a pair of that similarity with a chance of at most :data:`MISS`."""
-    return math.ceil(math.log(MISS) / math.log1p(-((percent / 100) ** BAND)))
+    """Bands needed to miss a pair of that similarity with a chance of at most :data:`MISS`.
+
+    There are always enough to fill the marks.
+    """
+    needed = math.log(MISS) / math.log1p(-((percent / 100) ** BAND)) if percent < 100 else 1
+    return math.ceil(max(needed, 128 / BAND))
 
 
 def _sketched(words: int, count: int):

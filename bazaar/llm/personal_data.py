@@ -24,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.secrets import SPAN_LIST, SPANS
+from bazaar.llm.secrets import SPAN_LIST, SPANS, masked
 from bazaar.llm.shared import bounded, sample, steps
 
 KINDS = ("email", "ip", "card", "phone")
-# Rows (about) whose mentions the field is fitted to, and mentions at most.
+# Rows (about) whose mentions the field is fitted to, and mentions at most, by default.
 SAMPLE_ROWS = 20_000
 SAMPLE_MENTIONS = 50_000
-# Messages are passed so many times; a mention gets a label above this probability.
-ROUNDS = 8
+# Messages are passed until none changes by more than this.  Where ties form rings, they may never
+# settle, and end after so many rounds.  A mention gets a label above the last probability.
+SETTLED = 1e-3
+ROUNDS = 1_000
 CERTAIN = 0.6
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -201,8 +203,10 @@ class Field:
                 np.add.at(belief, target, sent)
                 given = (belief[source] - sent[back])[:, :, None] + tie
                 top = given.max(axis=1, keepdims=True)
-                sent = np.log(np.exp(given - top).sum(axis=1)) + top[:, 0]
+                old, sent = sent, np.log(np.exp(given - top).sum(axis=1)) + top[:, 0]
                 sent -= sent.max(axis=1, keepdims=True)
+                if np.abs(sent - old).max() < SETTLED:
+                    break
             np.add.at(own, target, sent)
         chance = np.exp(own - own.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
@@ -251,11 +255,16 @@ FOUND = SPANS.replace("end:long", "end:long,pattern:boolean")
 FOUND_LIST = pa.list_(pa.struct([*SPAN_LIST.value_type, ("pattern", pa.bool_())]))
 
 
-def fit_field(documents: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS) -> Field:
-    """A field fitted to the mentions in a sample of about ``rows`` documents."""
+def fit_field(documents: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS, mentions: int = SAMPLE_MENTIONS) -> Field:
+    """A field fitted to mentions in a sample of about ``rows`` documents.
+
+    If these hold more than ``mentions`` mentions, a hash chooses that many of them.
+    """
     texts = sample(documents.select(F.col(text).alias("text")), "text", rows)
     shape = "features array<string>, label long, near array<long>, far array<long>"
-    return Field().fit([tuple(row) for row in bounded(texts).mapInArrow(_examples, shape).limit(SAMPLE_MENTIONS).collect()])
+    found = bounded(texts).mapInArrow(_examples, shape)
+    chosen = found.orderBy(F.xxhash64(*found.columns), *found.columns).limit(mentions)
+    return Field().fit([tuple(row) for row in chosen.collect()])
 
 
 def find_personal_data(documents: DataFrame, field: Field | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,36 +281,10 @@ def find_personal_data(documents: DataFrame, field: Field | None = None, id: str
     return bounded(texts).mapInArrow(_found(field), shape).withColumnRenamed("id", id)
 
 
-def _masked(field: Field, text: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = _found(field)
-        for batch in steps(batches, text):
-            texts = batch.column(text).to_pylist()
-            given = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), batch.column(text)], ["id", "text"])
-            for part in find(iter([given])):
-                for k, spans in zip(part.column("id").to_pylist(), part.column("spans").to_pylist()):
-                    if spans:
-                        texts[k] = mask(texts[k], spans)
-            place = batch.schema.get_field_index(text)
-            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
-
-    return run
-
-
-def mask(text: str, spans: list[dict]) -> str:
-    """``text`` with each span replaced by its kind in brackets; of overlapping spans, by the first's."""
-    parts, free = [], 0
-    for span in spans:
-        if span["start"] >= free:
-            parts += [text[free : span["start"]], f"[{span['kind']}]"]
-        free = max(free, span["end"])
-    return "".join([*parts, text[free:]])
-
-
 def mask_personal_data(documents: DataFrame, field: Field | None = None, text: str = "text") -> DataFrame:
     """``documents`` with all personal data in ``text`` replaced by its kind, such as ``[email]``.
 
     All rows and other columns stay as they are.
     """
     field = field or fit_field(documents, text)
-    return bounded(documents).mapInArrow(_masked(field, text), documents.schema)
+    return bounded(documents).mapInArrow(masked(_found(field), text), documents.schema)

@@ -38,9 +38,8 @@ VOTERS = (
     ("endless", 0.5, 0.3),  # words for each end of a sentence, in hundreds
 )
 
-# What a heuristic is presumed to vote (bad, no opinion, good) on bad and on good texts before any
-# is seen; weighs as much as all texts.  Each heuristic knows one way to be bad, and rarely errs in it.
-PRIOR = np.array([[0.4, 0.2, 0.4], [0.002, 0.048, 0.95]])
+# Each vote of each heuristic seems to have occurred so often before any is counted, in texts.
+PRIOR = 1.0
 
 _code = np.arange(256)
 CAPITAL = (_code >= 65) & (_code <= 90)
@@ -89,28 +88,45 @@ def votes(column: pa.Array) -> np.ndarray:
     return np.where(found >= bad, 0, np.where(found <= good, 2, 1))
 
 
-def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, float]:
-    """Each voter's chances of each vote on bad and on good texts, and the share of good texts.
+@dataclass
+class Labellers:
+    """How the heuristics vote: ``table`` (kind of text, heuristic, vote) and each kind's ``share``.
 
-    Expectation-maximisation over patterns of votes and how often each occurs.  Texts are bad in
-    different ways, so it starts from the view that one bad vote tells more than several good ones.
+    The last kind is good texts.  The others are ways to be bad, one for each heuristic at first.
     """
-    chance = np.where((patterns == 0).any(axis=1), 0.1, 0.95)
-    is_vote = patterns[:, :, None] == np.arange(3)
-    for _ in range(rounds):
-        weight = np.stack([(1 - chance) * counts, chance * counts])
-        table = np.einsum("cp,pvk->cvk", weight, is_vote) + counts.sum() * PRIOR[:, None]
-        table /= table.sum(axis=2, keepdims=True)
-        good = float(weight[1].sum() / max(weight.sum(), 1e-9))
-        chance = posterior(patterns, table, good)
-    return table, good
 
+    table: np.ndarray
+    share: np.ndarray
+
+    def bad(self) -> np.ndarray:
+        """Each heuristic's chances of each vote on bad texts of any kind."""
+        return np.einsum("k,khv->hv", self.share[:-1] / self.share[:-1].sum(), self.table[:-1])
+
+    def kinds(self, patterns: np.ndarray) -> np.ndarray:
+        """The probability of each kind for texts with these votes."""
+        log = np.log(self.table)[:, np.arange(patterns.shape[1]), patterns].sum(axis=2).T + np.log(self.share)
+        chance = np.exp(log - log.max(axis=1, keepdims=True))
+        return chance / chance.sum(axis=1, keepdims=True)
 
-def posterior(patterns: np.ndarray, table: np.ndarray, good: float) -> np.ndarray:
-    """The probability that a text with these votes is good."""
-    log = np.log(table)[:, np.arange(patterns.shape[1]), patterns].sum(axis=2)
-    odds = log[1] - log[0] + np.log(max(good, 1e-6)) - np.log(max(1 - good, 1e-6))
-    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+
+def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> Labellers:
+    """Estimate from patterns of votes, and how often each occurs, how the heuristics vote.
+
+    Expectation-maximisation.  A text is usually bad in one way, which few heuristics notice, so their
+    bad votes rarely agree.  With a single kind of bad texts, the estimate would take a heuristic that
+    stands alone for a bad one.  It starts from the view that a bad vote is right.
+    """
+    bad = (patterns == 0).astype(float)
+    votes_bad, total = bad.sum(axis=1, keepdims=True), max(bad.shape[1], 1)
+    chance = np.hstack([np.where(votes_bad > 0, 0.9 * bad / np.maximum(votes_bad, 1), 0.05 / total), np.where(votes_bad > 0, 0.1, 0.95)])
+    is_vote = (patterns[:, :, None] == np.arange(3)).astype(float)
+    for _ in range(rounds):
+        weight = chance.T * counts
+        table = np.einsum("kp,phv->khv", weight, is_vote) + PRIOR / 3
+        share = weight.sum(axis=1) + PRIOR
+        found = Labellers(table / table.sum(axis=2, keepdims=True), share / share.sum())
+        chance = found.kinds(patterns)
+    return found
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -178,10 +194,10 @@ def train_scorer(documents: DataFrame, text: str = "text", rows: int = TRAINING_
     counted = bounded(texts).mapInArrow(_voted, "votes array<long>, n long").groupBy("votes").agg(F.sum("n")).collect()
     if not counted:
         return Scorer(np.zeros(FEATURES, np.float32), 0.0)
-    table, good = accuracies(np.array([row[0] for row in counted]), np.array([row[1] for row in counted], float))
+    labellers = accuracies(np.array([row[0] for row in counted]), np.array([row[1] for row in counted], float))
     found = sample(bounded(texts), "text", rows).mapInArrow(_examples, "features binary, votes array<long>").collect()
     x = np.frombuffer(b"".join(row[0] for row in found), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return train(x, posterior(np.array([row[1] for row in found], np.int64).reshape(len(found), -1), table, good))
+    return train(x, labellers.kinds(np.array([row[1] for row in found], np.int64).reshape(len(found), len(VOTERS)))[:, -1])
 
 
 def _scored(scorer: Scorer):

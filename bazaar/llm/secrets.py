@@ -109,3 +109,40 @@ def find_secrets(documents: DataFrame, id: str = "doc_id", text: str = "text", r
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     shape = f"id {texts.schema['id'].dataType.simpleString()}, spans {SPANS}"
     return bounded(texts).mapInArrow(_scanned(rules), shape).withColumnRenamed("id", id)
+
+
+def mask(text: str, spans: list[dict]) -> str:
+    """``text`` with each span replaced by its kind in brackets; of overlapping spans, by the first's."""
+    parts, free = [], 0
+    for span in spans:
+        if span["start"] >= free:
+            parts += [text[free : span["start"]], f"[{span['kind']}]"]
+        free = max(free, span["end"])
+    return "".join([*parts, text[free:]])
+
+
+def masked(find, text: str):
+    """Replace what ``find`` finds in the column ``text``; it takes batches of id and text and gives spans."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[pa.RecordBatch]:
+            for batch in steps(batches, text):
+                waiting.append(batch)
+                yield pa.RecordBatch.from_arrays([pa.array(range(batch.num_rows)), batch.column(text)], ["id", "text"])
+
+        waiting: list[pa.RecordBatch] = []
+        for found in find(parts()):
+            batch = waiting.pop()
+            texts = [mask(value, spans) if spans else value for value, spans in zip(batch.column(text).to_pylist(), found.column("spans").to_pylist())]
+            place = batch.schema.get_field_index(text)
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return run
+
+
+def mask_secrets(documents: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``documents`` with all secrets in ``text`` replaced by their kind, such as ``[github]``.
+
+    All rows and other columns stay as they are.
+    """
+    return bounded(documents).mapInArrow(masked(_scanned(rules), text), documents.schema)

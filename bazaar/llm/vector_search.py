@@ -70,8 +70,10 @@ def best_scores(query: np.ndarray, shard: np.ndarray, low: np.ndarray, high: np.
     rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)  # what components from here on can add
     if shard.shape[1] <= top:
         return np.arange(shard.shape[1]), query @ shard
-    # Components are essential while the others could still lift an average vector to the top.
-    essential = order[: max(len(order) // 2, 1)]
+    # Some vectors' full scores set a first score to beat.  Components are essential as long as those
+    # after them could reach it alone.
+    first = np.partition(query @ shard[:, : 8 * top], -top)[-top]
+    essential = order[: max(int(np.argmax(np.append(rest[:-1], -np.inf) < first)), 1)]
     partial = query[essential] @ shard[essential]
     # Full scores of the vectors that lead so far set the score to beat.
     lead = np.argpartition(partial, -top)[-top:]
@@ -137,8 +139,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id: str = "vec_id", vector:
         return saved(rows.mapInArrow(_packed(scale, most), "ids array<long>, width long, numbers binary"), job)
 
     shards, blocks = packed(vectors, SHARD, "shards"), packed(queries, BLOCK, "query-blocks")
-    # Each shard is in one lane, and each block of queries goes to all lanes.
-    lanes = max(shards.count(), 1)
+    # Each shard is in one lane, and each block of queries goes to all lanes: as many as tasks run at once.
+    lanes = max(min(shards.count(), vectors.sparkSession.sparkContext.defaultParallelism), 1)
     shards = shards.withColumn("lane", F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(lanes)))
     blocks = blocks.select(*[F.col(c).alias("query_" + c) for c in blocks.columns])
     blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))

@@ -1,6 +1,7 @@
 """Document fingerprints by winnowing, in Spark's own functions.
 
-A text's k-grams are runs of ``gram`` words.  Of every ``window`` hashes in a row, the smallest is
+A text's k-grams are runs of ``gram`` words.  In scripts without spaces each letter is a word, and
+long words elsewhere count as several.  Of every ``window`` hashes in a row, the smallest is
 chosen, and of equal ones the rightmost.  Texts that share ``gram + window - 1`` words in a row
 thus share a fingerprint entry.  Each entry keeps the position of its first word.
 """
@@ -17,6 +18,11 @@ WINDOW = 8
 LAST = (1 << 32) - 1
 
 
+# Letters of scripts that put no spaces between words, and any other word, or up to 20 letters of it.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+WORD = rf"{WORD}|(?:(?!{WORD})\S){{1,20}}"
+
+
 def _let(value: Column, then) -> Column:
     """``then(value)``, with ``value`` computed once."""
     return F.transform(F.array(value), then)[0]
@@ -28,7 +34,7 @@ def chosen(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     A text with fewer words than a gram, or fewer grams than a window, has a single one: places
     beyond the end are null, which hashes and minima skip.
     """
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
     def starts(items: Column, size: int) -> Column:
         return F.sequence(F.lit(0), F.greatest(F.size(items) - size, F.lit(0)))
