@@ -15,6 +15,7 @@ from bazaar.llm.packing import pack
 from bazaar.llm.personal_data import mask_personal_data
 from bazaar.llm.quality import keep_good
 from bazaar.llm.queries import table, tokenizer_file
+from bazaar.llm.secrets import RULES, mask_secrets
 from bazaar.llm.shared import saved
 
 
@@ -33,17 +34,26 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows have numbers of their own, as an id may be repeated, with the same text or another.
     """
-    rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows, id="row").join(rows.select("row", "doc_id"), "row")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    copies = groups.join(kept, "row", "left_anti").select("row")
-    return rows.join(copies, "row", "left_anti").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, id=row).join(rows.select(row, "doc_id"), row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.groupBy("component_id").agg(F.min(order)[row].alias(row))
+    copies = groups.join(kept, row, "left_anti").select(row)
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
-    masked = mask_personal_data(docs)
+    """All documents, with personal data and secrets replaced by their kind.
+
+    Long hexadecimal numbers alone stay: most are harmless, such as digests.
+    """
+    secret = tuple(rule for rule in RULES if rule.kind != "hex")
+    masked = mask_secrets(mask_personal_data(docs), rules=secret)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
