@@ -18,9 +18,10 @@ WINDOW = 8
 LAST = (1 << 32) - 1
 
 
-# Letters of scripts that put no spaces between words, and any other word, or up to 20 letters of it.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-WORD = rf"{WORD}|(?:(?!{WORD})\S){{1,20}}"
+# Scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# A letter of these, or any other word, or up to 20 letters of it.
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,20}}+"
 
 
 def _let(value: Column, then) -> Column:
