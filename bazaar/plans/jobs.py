@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.operators import (
     baskets, churn, cities, customers, geo, kpis, orders, products, quality, release, reports, retention, reviews, sellers,
 )
-from bazaar.models import backtest, prepare, train
+from bazaar.models import backtest, calibration, prepare, train
 from bazaar.plans import catalog
 from bazaar.sources import activity, ingest, monthly, publish
-from bazaar.streaming import results
+from bazaar.streaming import results, stuck_orders
 from bazaar.session import run_folder
 from bazaar.tables import Tables
 
@@ -528,3 +528,13 @@ def active_customers_any_period(spark: SparkSession, folder: str, root: str | No
 def product_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's place in the network of joint purchases, largest influence first."""
     return baskets.product_influence(load(spark, folder))
+
+
+def stuck_orders_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Orders that stayed too long before approval, dispatch or delivery, from the orders as a stream."""
+    return stuck_orders.stuck_orders_stream(spark, folder, root or run_folder(spark, "streams"))
+
+
+def calibrated_churn_probability(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every customer's churn score, and the probability that matches how many such customers churned."""
+    return calibration.calibrated_churn_probability(load(spark, folder), root or run_folder(spark, "models"), REFERENCE_DATE)
