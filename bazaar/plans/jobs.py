@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.operators import (
     baskets, churn, cities, customers, geo, kpis, orders, products, quality, release, reports, retention, reviews, sellers,
 )
-from bazaar.models import backtest, calibration, prepare, train
+from bazaar.models import backtest, calibration, prepare, segments, train
 from bazaar.plans import catalog
 from bazaar.sources import activity, ingest, monthly, publish
 from bazaar.streaming import results, stuck_orders
@@ -538,3 +538,8 @@ def stuck_orders_stream(spark: SparkSession, folder: str, root: str | None = Non
 def calibrated_churn_probability(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every customer's churn score, and the probability that matches how many such customers churned."""
     return calibration.calibrated_churn_probability(load(spark, folder), root or run_folder(spark, "models"), REFERENCE_DATE)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer in one of five segments by how recently, how often and for how much they bought."""
+    return segments.customer_segments(load(spark, folder))
