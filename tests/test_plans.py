@@ -70,3 +70,8 @@ def test_results_ignore_partitioning_and_row_order(spark, name):
     b = helpers.spark_rows(QUERIES[name](shuffled))
     assert len(a) == len(b)
     assert all(helpers.close(x, y) for x, y in zip(a, b))
+
+
+def test_product_statistics_do_not_shuffle_review_texts(spark):
+    plan = _plan(products.products_curated(Tables.load(spark, helpers.data_dir("sf0.001"))))
+    assert "review_score" in plan and "review_comment" not in plan
