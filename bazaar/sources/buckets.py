@@ -54,19 +54,19 @@ class BucketStore:
         wanted = range(self.count) if buckets is None else buckets
         paths = [self.places[table, k] for k in sorted(wanted) if (table, k) in self.places]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty, so that joins with it are left out
         return self.spark.read.schema(schema).parquet(*[join_path(self.root, path) for path in paths])
 
-    def saved(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` written to the update's own folder and read again."""
-        path = join_path(self.root, self.run, name)
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with their ``bucket``, each bucket in one partition: grouping by it and more needs no shuffle."""
+        return rows.withColumn("bucket", self.bucket(key)).repartition("bucket")
 
     def write(self, table: str, rows: DataFrame, key: str, buckets: set[int]) -> None:
-        """Put ``rows`` in place of what ``buckets`` hold."""
+        """Put ``rows`` in place of what ``buckets`` hold.  Rows that have a ``bucket`` were dealt before."""
         path = join_path(self.root, self.run, table)
-        rows.withColumn("bucket", self.bucket(key)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        if "bucket" not in rows.columns:
+            rows = rows.withColumn("bucket", self.bucket(key)).hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(path)
         found = {int(name.partition("=")[2]) for name in list_dirs(self.spark, path) if name.startswith("bucket=")}
         for k in buckets:
             self.places.pop((table, k), None)

@@ -22,7 +22,10 @@ from bazaar.tables import Tables
 ACCOUNTS = "customer_id string, customer_unique_id string, customer_city string, customer_state string"
 ORDERS = """order_id string, customer_id string, order_purchase_timestamp timestamp_ntz, items array<int>,
     pay_rows long, pay_value decimal(28,2), inst_sum long, inst_cnt long, types array<struct<type: string, rows: long>>"""
+MERGED_ACCOUNTS = f"{ACCOUNTS}, changed boolean"
+MERGED_ORDERS = f"{ORDERS}, changed boolean, earlier_customer_id string"
 PURCHASES = f"owner string, {ORDERS}, customer_unique_id string, customer_city string, customer_state string"
+PLACE = ["owner", "customer_unique_id", "customer_city", "customer_state"]
 PERSONS = """owner string, customer_unique_id string, total_orders long, first_purchase_ts timestamp_ntz,
     last_purchase_ts timestamp_ntz, tenure_days double, avg_order_value double, total_spent decimal(28,2),
     avg_items_per_order double, avg_days_between_orders double, preferred_payment_type string, avg_installments double,
@@ -36,32 +39,48 @@ def _shaped(df: DataFrame, schema: str) -> DataFrame:
 
 
 def _arrived(t: Tables) -> DataFrame:
-    """What a batch tells of each order, up to three rows for one; ``newer`` marks rows of the orders table."""
-    orders = _shaped(t.orders, ORDERS).where("order_id IS NOT NULL").withColumn("newer", F.lit(1))
-    items = t.items_raw.groupBy("order_id").agg(F.collect_set("order_item_id").alias("items"))
-    sums = [F.count(F.lit(1)).alias("rows"), F.sum("payment_value").alias("value"), F.sum("payment_installments").alias("inst"), F.count("payment_installments").alias("cnt")]
-    types = t.payments.where("order_id IS NOT NULL").groupBy("order_id", F.col("payment_type").alias("type")).agg(*sums)
-    payments = types.groupBy("order_id").agg(
-        F.sum("rows").alias("pay_rows"),
-        F.sum("value").alias("pay_value"),
-        F.sum("inst").alias("inst_sum"),
-        F.sum("cnt").alias("inst_cnt"),
-        F.collect_list(F.struct("type", "rows")).alias("types"),
+    """What each row of a batch tells of its order; ``newer`` marks rows of the orders table."""
+    orders = t.orders.withColumn("newer", F.lit(1))
+    items = t.items_raw.select("order_id", F.array("order_item_id").alias("items"))
+    payments = t.payments.select(
+        "order_id",
+        F.lit(1).alias("pay_rows"),
+        F.col("payment_value").alias("pay_value"),
+        F.col("payment_installments").alias("inst_sum"),
+        F.col("payment_installments").isNotNull().cast("int").alias("inst_cnt"),
+        F.array(F.struct(F.col("payment_type").alias("type"), F.lit(1).alias("rows"))).alias("types"),
     )
-    parts = [orders, *[_shaped(part, ORDERS).withColumn("newer", F.lit(None).cast("int")) for part in (items, payments)]]
-    return reduce(DataFrame.union, parts)
+    parts = [_shaped(part, f"{ORDERS}, newer int") for part in (orders, items, payments)]
+    return reduce(DataFrame.union, parts).where("order_id IS NOT NULL").withColumn("arrived", F.lit(True))
 
 
 def _merged_orders(rows: DataFrame) -> DataFrame:
-    """One row per order.  The newest row of the orders table counts, every payment, and each item once."""
-    together = lambda name: F.flatten(F.collect_list(name)).alias(name)
-    found = rows.groupBy("order_id").agg(
+    """One row per order.  The newest row of the orders table counts, every payment, and each item once.
+
+    ``rows`` are dealt into buckets by order.  ``changed`` tells whether the batch had rows of the order,
+    and ``earlier_customer_id`` whose it was before, if it has gone to another account.
+    """
+    found = rows.groupBy("bucket", "order_id").agg(
         F.max_by(F.struct("customer_id", "order_purchase_timestamp"), "newer").alias("row"),
-        F.array_distinct(together("items")).alias("items"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         *[F.sum(name).alias(name) for name in ("pay_rows", "pay_value", "inst_sum", "inst_cnt")],
-        together("types"),
+        F.flatten(F.collect_list("types")).alias("found_types"),
+        F.bool_or("arrived").alias("changed"),
+        F.max(F.when(F.col("newer") == 0, F.col("customer_id"))).alias("before"),
+    )
+    rows_of = lambda kind: F.aggregate(
+        F.filter("found_types", lambda x: x["type"].eqNullSafe(kind)), F.lit(0).cast("long"), lambda n, x: n + x["rows"]
     )
-    return _shaped(found.select("*", "row.*"), ORDERS)
+    types = F.transform(F.array_distinct("found_types.type"), lambda kind: F.struct(kind.alias("type"), rows_of(kind).alias("rows")))
+    earlier = F.when(~F.col("before").eqNullSafe(F.col("row.customer_id")), F.col("before")).alias("earlier_customer_id")
+    return _shaped(found.select("*", "row.*", types.alias("types"), earlier), f"bucket int, {MERGED_ORDERS}")
+
+
+def _merged_accounts(rows: DataFrame) -> DataFrame:
+    """The newest row of each account in ``rows``, dealt into buckets; ``changed`` if it came with the batch."""
+    row = F.max_by(F.struct("customer_unique_id", "customer_city", "customer_state"), "arrived").alias("row")
+    found = rows.groupBy("bucket", "customer_id").agg(row, F.bool_or("arrived").alias("changed"))
+    return _shaped(found.select("*", "row.*"), f"bucket int, {MERGED_ACCOUNTS}")
 
 
 def _person_owner() -> F.Column:
@@ -88,32 +107,33 @@ def _features(purchases: DataFrame) -> DataFrame:
 
 def take_in(store: BucketStore, name: str, t: Tables) -> None:
     """Bring the store up to date with one batch of rows of the four tables."""
-    arrived = store.saved(_arrived(t), "arrived")
-    changed = arrived.select("order_id").distinct()
+    arrived = _arrived(t)
     buckets = store.buckets(arrived, "order_id")
-    before = store.read("orders", ORDERS, buckets)
-    stored = before.withColumn("newer", F.lit(0))
-    store.write("orders", _merged_orders(stored.union(arrived)), "order_id", buckets)
-    before = before.join(changed, "order_id", "left_semi")
-    after = store.read("orders", ORDERS, buckets).join(changed, "order_id", "left_semi")
-
-    accounts = store.saved(_shaped(t.customers, ACCOUNTS).where("customer_id IS NOT NULL").dropDuplicates(["customer_id"]), "accounts-arrived")
-    ids = reduce(DataFrame.union, [df.select("customer_id") for df in (before, after, accounts)]).where("customer_id IS NOT NULL")
-    involved = store.buckets(ids, "customer_id")
+    stored = store.read("orders", ORDERS, buckets).withColumns({"newer": F.lit(0), "arrived": F.lit(False)})
+    store.write("orders", _merged_orders(store.dealt(stored.union(arrived), "order_id")), "order_id", buckets)
+    changed = store.read("orders", MERGED_ORDERS, buckets).where("changed")
+
+    accounts = _shaped(t.customers, ACCOUNTS).where("customer_id IS NOT NULL")
+    left = changed.select(F.col("earlier_customer_id").alias("customer_id"))
+    before = left.union(accounts.select("customer_id")).where("customer_id IS NOT NULL")
+    involved = store.buckets(before.union(changed.select("customer_id").where("customer_id IS NOT NULL")), "customer_id")
     old_accounts = store.read("accounts", ACCOUNTS, involved)
     buckets = store.buckets(accounts, "customer_id")
-    kept = store.read("accounts", ACCOUNTS, buckets).join(accounts, "customer_id", "left_anti")
-    store.write("accounts", kept.union(accounts), "customer_id", buckets)
-    new_accounts = store.read("accounts", ACCOUNTS, involved)
+    stored = store.read("accounts", ACCOUNTS, buckets).withColumn("arrived", F.lit(False))
+    together = stored.union(accounts.withColumn("arrived", F.lit(True)))
+    store.write("accounts", _merged_accounts(store.dealt(together, "customer_id")), "customer_id", buckets)
+    renewed = store.read("accounts", MERGED_ACCOUNTS, buckets).where("changed").drop("changed")
 
-    ids = accounts.select("customer_id")
-    owners = [_owned(*pair).select("owner") for pair in ((before, old_accounts), (after, new_accounts), (ids, old_accounts), (ids, new_accounts))]
+    added = _shaped(_owned(changed, store.read("accounts", ACCOUNTS, involved)), PURCHASES).persist()
+    owners = [added.select("owner"), _owned(before, old_accounts).select("owner"), renewed.select(_person_owner().alias("owner"))]
     buckets = store.buckets(reduce(DataFrame.union, owners), "owner")
-    unchanged = store.read("purchases", PURCHASES, buckets).join(changed, "order_id", "left_anti")
+    kept = store.read("purchases", PURCHASES, buckets).join(changed.select("order_id"), "order_id", "left_anti")
     # Purchases of a changed account may move to another person or place.
-    moved = unchanged.join(ids, "customer_id", "left_semi").drop("owner", "customer_unique_id", "customer_city", "customer_state")
-    purchases = [unchanged.join(ids, "customer_id", "left_anti"), _owned(moved, new_accounts), _owned(after, new_accounts)]
-    store.write("purchases", reduce(DataFrame.union, [_shaped(df, PURCHASES) for df in purchases]), "owner", buckets)
+    place = F.struct(_person_owner().alias("owner"), *PLACE[1:])
+    kept = kept.join(renewed.select("customer_id", place.alias("new")), "customer_id", "left")
+    kept = kept.withColumns({c: F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)) for c in PLACE})
+    store.write("purchases", _shaped(kept, PURCHASES).union(added), "owner", buckets)
+    added.unpersist()
     store.write("persons", _features(store.read("purchases", PURCHASES, buckets)), "owner", buckets)
     store.commit(name)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from bazaar.operators.customers import CUSTOMERS_CURATED_SQL, customers_curated
+from bazaar.sources import persons
 from bazaar.sources.buckets import BucketStore
 from bazaar.sources.persons import customers_curated_incremental
 from bazaar.tables import Tables
@@ -94,3 +95,12 @@ def test_only_touched_buckets_are_written(spark, tmp_path):
     after = BucketStore(spark, str(tmp_path), 16).places
     changed = sorted(table for table, k in after if after[table, k] != before[table, k])
     assert changed == ["orders", "persons", "purchases"]
+
+
+def test_a_batch_of_orders_is_shuffled_once(spark, tmp_path):
+    t = Tables.load(spark, helpers.data_dir("sf0.001"))
+    rows = persons._arrived(t)
+    merged = persons._merged_orders(BucketStore(spark, str(tmp_path), 4).dealt(rows, "order_id"))
+    assert merged.count() == t.orders.select("order_id").union(t.items_raw.select("order_id")).union(t.payments.select("order_id")).na.drop().distinct().count()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Initial Plan")[0].count("Exchange") == 1
