@@ -19,6 +19,7 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +76,21 @@ def _publish(
 ) -> DataFrame:
     spark = t.spark
     manifest, failed = [], []
-    for name in names or list(results):
-        if skip_present and is_published(spark, root, name):
-            manifest.append((name, "skipped", None))
-            continue
-        try:
-            rows = export_csv(results[name](t), root, name)
-            manifest.append((name, "written", rows))
-        except Exception:  # a failing result is recorded and the batch goes on
-            log.exception("publishing %s failed", name)
-            manifest.append((name, "failed", None))
-            failed.append(name)
+    names = names or list(results)
+    present = {name for name in names if skip_present and is_published(spark, root, name)}
+    # A single result reads only the columns that it needs.
+    with t.kept() if len(names) - len(present) > 1 else nullcontext(t) as tables:
+        for name in names:
+            if name in present:
+                manifest.append((name, "skipped", None))
+                continue
+            try:
+                rows = export_csv(results[name](tables), root, name)
+                manifest.append((name, "written", rows))
+            except Exception:  # a failing result is recorded and the batch goes on
+                log.exception("publishing %s failed", name)
+                manifest.append((name, "failed", None))
+                failed.append(name)
     frame = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
     run = f"{dt.datetime.now():%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
     frame.coalesce(1).write.option("header", True).csv(join_path(root, "_manifests", run))

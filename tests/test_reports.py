@@ -23,6 +23,17 @@ def tables(spark, request):
     return Tables.load(spark, helpers.data_dir(request.param))
 
 
+@pytest.fixture(scope="module")
+def odd(spark):
+    return Tables.load(spark, helpers.data_dir("odd"))
+
+
+@pytest.fixture(scope="module")
+def kept(odd):
+    with odd.kept() as t:
+        yield t
+
+
 def lower_quantile(values, q):
     """Smallest v with at least q * n values <= v."""
     v = np.sort(np.asarray(values, dtype=float))
@@ -137,6 +148,21 @@ def test_publish_new_skips_complete_and_replaces_partial(spark):
         publish.load_result(spark, root, "churn_features", "customer_id string")
 
 
+@pytest.mark.parametrize("name", [n for n in catalog.PUBLISHED if n != "churn_v2"])
+def test_kept_tables_give_the_same_results(odd, kept, name):
+    def sorted_rows(t):
+        return sorted(str(helpers._norm(tuple(row))) for row in catalog.PUBLISHED[name](t).collect())
+
+    assert sorted_rows(kept) == sorted_rows(odd)
+
+
+def test_kept_tables_are_released(spark):
+    with Tables.load(spark, helpers.data_dir("sf0.001")).kept() as t:
+        held = [t.orders, t.items_raw]
+        assert all(frame.storageLevel.useMemory for frame in held)
+    assert not any(frame.storageLevel.useMemory for frame in held)
+
+
 def test_publish_records_failures_and_finishes(spark):
     t = Tables.load(spark, helpers.data_dir("sf0.001"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
