@@ -40,8 +40,9 @@ def zip_centroids(t: Tables) -> DataFrame:
 def customers_geo_location(t: Tables) -> DataFrame:
     """Every customer at its zip centroid; unknown zips (or NULL centroid values) give 0."""
     cents = zip_centroids(t).withColumnRenamed("geolocation_zip_code_prefix", "customer_zip_code_prefix")
+    # A zip prefix has five digits, so there are 100,000 centroids at most.
     return t.customers.select("customer_id", "customer_zip_code_prefix").join(
-        cents, "customer_zip_code_prefix", "left"
+        F.broadcast(cents), "customer_zip_code_prefix", "left"
     ).select(
         "customer_id",
         "customer_zip_code_prefix",

@@ -156,9 +156,24 @@ def test_kept_tables_give_the_same_results(odd, kept, name):
     assert sorted_rows(kept) == sorted_rows(odd)
 
 
+def test_kept_tables_need_no_further_shuffle(spark, kept):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # larger tables aren't broadcast
+    try:
+        for frame in (kept.orders, kept.lines("order_id"), kept.payments):
+            frame.count()
+        result = catalog.PUBLISHED["orders_curated"](kept)
+        result.collect()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_kept_tables_are_released(spark):
     with Tables.load(spark, helpers.data_dir("sf0.001")).kept() as t:
-        held = [t.orders, t.items_raw]
+        held = [t.orders, t.items_raw, kpis.account_orders(t)]
         assert all(frame.storageLevel.useMemory for frame in held)
     assert not any(frame.storageLevel.useMemory for frame in held)
 
